@@ -79,8 +79,7 @@ def attach_counts(df: DataFrame, lookup: DataFrame, key: str, zero_as: str, one_
 
 
 def annotate_flags(base: DataFrame, lookups: FlagLookups) -> DataFrame:
-    """Add ``scope_out``/``scope_in`` (entity flags 0/1) and ``eliminate``
-    (partner flags 1) counts to each posting of a base layer."""
+    """Add ``scope_out``/``scope_in`` (entity flags 0/1) and ``partner_keep``/
+    ``eliminate`` (partner flags 0/1) counts to each posting of a base layer."""
     with_entity = attach_counts(base, lookups.entity, "Period_Level", "scope_out", "scope_in")
-    with_partner = attach_counts(with_entity, lookups.partner, "Period_Partner", "_partner_keep", "eliminate")
-    return with_partner.drop("_partner_keep")
+    return attach_counts(with_entity, lookups.partner, "Period_Partner", "partner_keep", "eliminate")
