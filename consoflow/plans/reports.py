@@ -8,7 +8,7 @@ no layer needs to be materialised to be totalled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -189,28 +189,31 @@ def repeated_postings(spark, tables_dir) -> DataFrame:
     )
 
 
-_QUALITY_CHECKS = (
-    ("null_date", F.col("dataPeriod").isNull()),
-    ("mid_month_date", F.dayofmonth("dataPeriod") != 1),
-    ("null_entity", F.col("LevelName").isNull()),
-    ("padded_entity", F.col("LevelName") != F.trim("LevelName")),
-    ("null_amount", F.col("Amount").isNull()),
-    ("zero_amount", F.col("Amount") == 0),
-    ("null_partner", F.col("Partner").isNull()),
-    ("null_flow", F.col("FlowAccount").isNull()),
-)
+def _quality_checks() -> list[tuple[str, Column]]:
+    """(check name, failing condition) of every posting check, in report order."""
+    return [
+        ("null_date", F.col("dataPeriod").isNull()),
+        ("mid_month_date", F.dayofmonth("dataPeriod") != 1),
+        ("null_entity", F.col("LevelName").isNull()),
+        ("padded_entity", F.col("LevelName") != F.trim("LevelName")),
+        ("null_amount", F.col("Amount").isNull()),
+        ("zero_amount", F.col("Amount") == 0),
+        ("null_partner", F.col("Partner").isNull()),
+        ("null_flow", F.col("FlowAccount").isNull()),
+    ]
 
 
 def posting_quality_report(spark, tables_dir) -> DataFrame:
     """Rows failing each basic check per source; zero counts included."""
     rows = _all_postings(spark, tables_dir, ["dataPeriod", "LevelName", "Amount", "Partner", "FlowAccount"])
+    checks = _quality_checks()
     counts = rows.groupBy("source").agg(
-        *[F.count(F.when(cond, 1)).alias(name) for name, cond in _QUALITY_CHECKS]
+        *[F.count(F.when(cond, 1)).alias(name) for name, cond in checks]
     )
     sources = rows.sparkSession.createDataFrame([(s,) for _, s in SOURCES], "source string")
     counts = sources.join(counts, "source", "left")
     stacked = F.explode(
-        F.array(*[F.struct(F.lit(n).alias("check"), F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias("rows")) for n, _ in _QUALITY_CHECKS])
+        F.array(*[F.struct(F.lit(n).alias("check"), F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias("rows")) for n, _ in checks])
     )
     return counts.select("source", stacked.alias("c")).select("source", "c.check", "c.rows")
 

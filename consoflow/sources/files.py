@@ -33,3 +33,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p) if not s.getPath().getName().startswith(("_", "."))]
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move ``source`` to ``target`` (one metadata operation on the file system)."""
+    fs, src = _fs_path(spark, source)
+    _, dst = _fs_path(spark, target)
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move {source} to {target}")
