@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,10 +34,23 @@ def work_root(spark: SparkSession) -> str:
         except Exception:  # no SparkContext behind a remote session
             checkpoint = None
     if not checkpoint:
-        raise RuntimeError("set spark.checkpoint.dir (or consoflow.work.dir) to a shared folder")
+        if not _is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir (or consoflow.work.dir) to a shared folder")
+        # A local session without a checkpoint folder gets a fresh scratch
+        # folder of its own; on a cluster the setting is required.
+        checkpoint = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.sparkContext.setCheckpointDir(checkpoint)
+        spark.conf.set("consoflow.work.dir", f"{checkpoint}/consoflow")
     return f"{checkpoint.rstrip('/')}/consoflow"
 
 
+def _is_local(spark: SparkSession) -> bool:
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:  # no SparkContext behind a remote session
+        return False
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the work root."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
