@@ -314,7 +314,7 @@ def unflagged_partner_postings(spark, tables_dir, config: ConsolidationConfig =
     )
 
 
-_LAYER_QUERY_NAMES = (
+LAYER_QUERY_NAMES = (
     ("ledger_base_layer", "ledger_base"),
     ("ledger_out_of_scope_reversal", "ledger_reversal"),
     ("ledger_in_scope_layer", "ledger_in_scope"),
@@ -327,7 +327,7 @@ _LAYER_QUERY_NAMES = (
 
 def labelled_layers(cons: Consolidation) -> DataFrame:
     """The seven posting layers stacked, each row labelled by its layer name in ``layer``."""
-    parts = [getattr(cons, method)().select(F.lit(label).alias("layer"), "*") for label, method in _LAYER_QUERY_NAMES]
+    parts = [getattr(cons, method)().select(F.lit(label).alias("layer"), "*") for label, method in LAYER_QUERY_NAMES]
     return union_layers(*parts)
 
 

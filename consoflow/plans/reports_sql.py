@@ -209,3 +209,8 @@ OPENING_BALANCES_BY_ENTITY_SQL = f"""
 SELECT LevelName, dataPeriod, D_AU, count(*) AS lines, {_LC} AS total
 FROM ({c.OPENING_BALANCES_SQL}) o GROUP BY LevelName, dataPeriod, D_AU
 """
+
+MONTH_LAYER_ROWS_SQL = f"""
+SELECT * FROM ({_LABELLED}) l
+WHERE dataPeriod >= DATE '2024-12-01' AND dataPeriod < DATE '2025-01-01'
+"""
