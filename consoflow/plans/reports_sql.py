@@ -214,3 +214,5 @@ MONTH_LAYER_ROWS_SQL = f"""
 SELECT * FROM ({_LABELLED}) l
 WHERE dataPeriod >= DATE '2024-12-01' AND dataPeriod < DATE '2025-01-01'
 """
+
+LABELLED_LAYERS_SQL = _LABELLED
