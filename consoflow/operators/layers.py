@@ -72,9 +72,15 @@ def _layer_struct(overrides: dict[str, Column], keep: tuple[str, ...]) -> Column
 
 
 def _replicate(df: DataFrame, times: Column, rows: list[Column]) -> DataFrame:
-    """Emit ``rows`` (structs of one row) ``times`` times each, in one generator."""
-    generated = F.flatten(F.array_repeat(F.array(*rows), times))
-    return df.select(F.inline(generated))
+    """Emit ``rows`` (structs of one row) ``times`` times each.
+
+    The copies come from an exploded index, and each copy's rows are built
+    from the source row one at a time, so a posting matched by many flag
+    rows (null keys match every null key) never holds all its copies in
+    memory at once.
+    """
+    copies = df.select("*", F.explode(F.sequence(F.lit(1), times)).alias("_copy"))
+    return copies.select(F.inline(F.array(*rows)))
 
 
 def keep_consolidated(annotated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
