@@ -9,10 +9,11 @@ from pyspark.sql import SparkSession
 def spark():
     checkpoint = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = (
-        SparkSession.builder.master("local[8]")
+        SparkSession.builder.master("local[*]")
         .appName("consoflow-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", checkpoint)
@@ -25,10 +26,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +37,9 @@ def sf_dir(data_root):
 @pytest.fixture(scope="session")
 def small_dir(data_root):
     return f"{data_root}/sf0.001"
+
+
+@pytest.fixture()
+def scratch():
+    """A fresh folder for one test's written tables and outputs."""
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
