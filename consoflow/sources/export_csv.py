@@ -92,7 +92,8 @@ def parse_export_lines(lines: DataFrame, headers: DataFrame | None = None, broad
         "file_name", "line_no", "text", "header", *[f"_pos_{c}" for c in USED_COLUMNS],
         line_fields(F.col("text")).alias("_fields"),
     )
-    values = {c: _nullify(F.element_at(fields, F.col(f"_pos_{c}"))) for c in USED_COLUMNS}
+    # A short line is rejected by the shape check; its missing fields read as null.
+    values = {c: _nullify(F.try_element_at(fields, F.col(f"_pos_{c}"))) for c in USED_COLUMNS}
     typed = staged.select(
         "file_name",
         "line_no",
