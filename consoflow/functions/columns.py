@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,8 +32,13 @@ def not_matching(predicate: Column) -> Column:
 
 
 def null_safe_not_in_year(date_col, year: int) -> Column:
-    """True unless the date falls in ``year``; null dates pass."""
-    return ~F.year(_col(date_col)).eqNullSafe(F.lit(year))
+    """True unless the date falls in ``year``; null dates pass.
+
+    Stated as a date range so that the filter can reach a Parquet scan.
+    """
+    d = _col(date_col)
+    start, end = F.lit(date(year, 1, 1)), F.lit(date(year + 1, 1, 1))
+    return d.isNull() | (d < start) | (d >= end)
 
 
 def is_exactly(c, value: float) -> Column:

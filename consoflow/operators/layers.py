@@ -19,19 +19,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from consoflow.config import DEFAULT_CONFIG, ConsolidationConfig
-from consoflow.functions import not_matching, offset_account, period_key, reverse_amount
+from consoflow.functions import offset_account, period_key, reverse_amount
 from consoflow.operators.lookups import FlagLookups, annotate_flags
 from consoflow.schemas import AMOUNT_TYPE, EXPORT_COLUMNS, LAYER_COLUMNS, POSTING_DIMENSIONS, require_columns
 
 
 def filter_from_period(df: DataFrame, cutoff, date_col: str = "dataPeriod") -> DataFrame:
-    """Remove rows dated before ``cutoff``; null dates are kept."""
-    return df.where(not_matching(F.col(date_col) < F.lit(cutoff)))
+    """Remove rows dated before ``cutoff``; null dates are kept.
+
+    Written as ``date IS NULL OR date >= cutoff`` (the same rows as not
+    matching ``date < cutoff``) so that Parquet scans can skip row groups
+    by their date statistics.
+    """
+    d = F.col(date_col)
+    return df.where(d.isNull() | (d >= F.lit(cutoff)))
 
 
 def exclude_entities(df: DataFrame, names, col: str = "LevelName") -> DataFrame:
-    """Remove rows whose entity equals one of ``names`` exactly; null names are kept."""
-    return df.where(not_matching(F.col(col).isin(list(names))))
+    """Remove rows whose entity equals one of ``names`` exactly; null names are kept.
+
+    ``name IS NULL OR NOT name IN (...)`` keeps the same rows as not
+    matching the list and can be pushed to the scan.
+    """
+    c = F.col(col)
+    return df.where(c.isNull() | ~c.isin(list(names)))
 
 
 def stamp_dimensions(df: DataFrame, **values) -> DataFrame:
