@@ -17,6 +17,7 @@ from consoflow.sources.export_csv import (
     rejected_lines,
     write_ingest,
 )
+from consoflow.sources.export_files import read_export_files
 from consoflow.sources.tables import new_run_dir, read_table
 
 
@@ -73,3 +74,15 @@ def export_file_summary(spark, tables_dir, config: ConsolidationConfig = DEFAULT
         F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
         F.coalesce("amount_total", F.lit(0).cast(TOTAL_TYPE)).alias("amount_total"),
     )
+
+
+def scan_export_files(
+    spark: SparkSession, path: str, staging: str, config: ConsolidationConfig = DEFAULT_CONFIG, file_col: str = "_file_path"
+) -> tuple[DataFrame, DataFrame]:
+    """Typed posting rows and quarantined lines of the export files under ``path``.
+
+    Lines are numbered per file and bound to columns by each file's header
+    name, exactly as for export lines held in a table.
+    """
+    lines = read_export_files(spark, path, f"{staging}/lines", file_col=file_col, broadcast_limit=config.broadcast_row_limit)
+    return ingest_exports(spark, lines, f"{staging}/ingest", config)

@@ -63,16 +63,19 @@ def export_headers(decoded: DataFrame, required=EXPORT_COLUMNS) -> DataFrame:
     header is read; the check is part of the plan, so it also holds for
     headers arriving in a stream.
     """
-    headers = decoded.where(F.col("line_no") == 0).select("file_name", line_fields(F.col("text")).alias("header"))
+    is_header = F.col("line_no") == 0
+    headers = decoded.where(is_header).select("file_name", "line_no", line_fields(F.col("text")).alias("header"))
     headers = headers.select(
-        "file_name", "header", *[F.array_position("header", c).cast("int").alias(f"_pos_{c}") for c in required]
+        "file_name", "line_no", "header", *[F.array_position("header", c).cast("int").alias(f"_pos_{c}") for c in required]
     )
     absent = F.filter(F.array(*[F.when(F.col(f"_pos_{c}") == 0, F.lit(c)) for c in required]), lambda x: x.isNotNull())
     failure = F.raise_error(
         F.concat(F.lit("export header of "), F.col("file_name"), F.lit(" lacks columns: "), F.array_join(absent, ", "))
     )
-    check = F.when(F.size(absent) > 0, failure.cast("boolean")).otherwise(F.lit(True))
-    return headers.where(check)
+    # The check names line_no itself, so wherever the optimizer places it,
+    # it can only fail on a header line.
+    check = F.when(is_header & (F.size(absent) > 0), failure.cast("boolean")).otherwise(F.lit(True))
+    return headers.where(is_header & check).drop("line_no")
 
 
 def parse_export_lines(lines: DataFrame, headers: DataFrame | None = None, broadcast_limit: int = 2_000_000) -> DataFrame:
