@@ -2,7 +2,7 @@
 
 Each constant is a stand-alone query over views named like the input tables
 (``ledger_postings``, ``journal_entries``, ``entity_flag_sheet``,
-``partner_flag_sheet``). They restate the contracts of the layers in plain
+``partner_flag_sheet``). They restate what the layers contain in plain
 SQL so that tests can compare the Spark jobs with an independent engine.
 Keys are built with ``||`` so a null part gives a null key; joins use
 ``IS NOT DISTINCT FROM`` so a null key matches a null key.
