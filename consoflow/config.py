@@ -59,6 +59,8 @@ class ConsolidationConfig:
     # A lookup table is broadcast only when it has at most this many rows;
     # larger ones go through a shuffled join (AQE handles skewed keys).
     broadcast_row_limit: int = 2_000_000
+    # Outputs of a run written at the same time (each is its own Spark job).
+    concurrent_outputs: int = 3
 
     def output_name(self, layer: str) -> str:
         return f"{self.output_prefix}{layer}"

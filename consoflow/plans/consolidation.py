@@ -29,6 +29,7 @@ output is read twice.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -218,15 +219,20 @@ def run_consolidation(
     cons = Consolidation.build(inputs, config)
     if stage:
         cons = cons.staged(spark, f"{output_dir}/_staging", reuse=resume)
-    rows = []
-    for name, df in cons.outputs().items():
+
+    def produce(item):
+        name, df = item
         path = f"{output_dir}/{name}"
         if resume and is_complete_output(spark, path):
             done = summarize(read_layer_csv(spark, path, output_schema(name, config)), name).first()
-            rows.append((name, done["rows"], done["total"]))
-            continue
+            return name, done["rows"], done["total"]
         n, total = write_observed(df, path)
-        rows.append((name, n, total))
+        return name, n, total
+
+    # The outputs are independent jobs; running a few at once keeps the
+    # executors busy while a small output finishes.
+    with ThreadPoolExecutor(max_workers=max(1, config.concurrent_outputs)) as pool:
+        rows = list(pool.map(produce, cons.outputs().items()))
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
