@@ -15,6 +15,11 @@ from pyspark.sql import types as T
 
 from consoflow.sources.files import is_complete_output
 
+# Layers are read back with multiLine, where one part file is one read task;
+# capping the rows of a part file keeps a skewed write task from producing a
+# file too large for a single task to read.
+MAX_ROWS_PER_FILE = 5_000_000
+
 _WRITE_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -28,6 +33,14 @@ _WRITE_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+# When reading, Spark turns an unquoted empty field into the reader's
+# nullValue and a quoted "" into its emptyValue, and then treats any field
+# equal to nullValue as null. With nullValue "" both would become null, so
+# the reader takes this marker as nullValue: only unquoted empty fields
+# (nulls, as written) become null, while "" stays empty text. A value equal
+# to the marker itself would also read as null.
+_NULL_MARKER = "\u0000null\u0000"
+
 _READ_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -36,16 +49,21 @@ _READ_OPTIONS = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": _NULL_MARKER,
     "emptyValue": "",
     "inferSchema": "false",
     "mode": "FAILFAST",
 }
 
 
-def write_layer_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by=()) -> str:
-    """Write ``df`` as CSV files under ``path``; ``overwrite`` replaces an earlier output."""
-    writer = df.write.mode(mode).options(**_WRITE_OPTIONS)
+def write_layer_csv(
+    df: DataFrame, path: str, mode: str = "overwrite", partition_by=(), max_rows_per_file: int = MAX_ROWS_PER_FILE
+) -> str:
+    """Write ``df`` as CSV files under ``path``; ``overwrite`` replaces an earlier output.
+
+    No part file holds more than ``max_rows_per_file`` rows.
+    """
+    writer = df.write.mode(mode).options(**_WRITE_OPTIONS).option("maxRecordsPerFile", str(max_rows_per_file))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

@@ -10,8 +10,8 @@ from tests.oracle import normalized
 from tests.tables import EXPORT_SCHEMA, write_tables
 
 
-def _land(df, folder, round_no):
-    df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{round_no:03d}")
+def _land(df, folder, batch_no):
+    df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{batch_no:03d}")
 
 
 def test_layers_and_opening_balances_after_restart(spark, scratch):
@@ -19,9 +19,9 @@ def test_layers_and_opening_balances_after_restart(spark, scratch):
     inputs = ConsolidationInputs.from_tables(spark, tables)
     batch = Consolidation.build(inputs)
     first = F.col("LevelName") == "Alpha"
-    for round_no, cond in enumerate([first, ~first | F.col("LevelName").isNull()]):
-        _land(inputs.ledger.where(cond), f"{scratch}/ledger", round_no)
-        _land(inputs.journal.where(cond), f"{scratch}/journal", round_no)
+    for batch_no, cond in enumerate([first, ~first | F.col("LevelName").isNull()]):
+        _land(inputs.ledger.where(cond), f"{scratch}/ledger", batch_no)
+        _land(inputs.journal.where(cond), f"{scratch}/journal", batch_no)
         ledger = arrivals(spark, f"{scratch}/ledger/*", EXPORT_SCHEMA)
         journal = arrivals(spark, f"{scratch}/journal/*", EXPORT_SCHEMA)
         jobs.posting_layers_stream(ledger, journal, inputs.entity_flags, inputs.partner_flags, f"{scratch}/layers", f"{scratch}/cp_layers")
