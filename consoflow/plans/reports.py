@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from consoflow.config import DEFAULT_CONFIG, ConsolidationConfig
-from consoflow.functions import exact_total
+from consoflow.functions import exact_total, offset_account
 from consoflow.operators.lookups import bounded_broadcast
 from consoflow.operators.rollforward import carry_forward_filter, union_layers
 from consoflow.operators.scope import master_entities
@@ -115,6 +115,37 @@ def partner_elimination_summary(spark, tables_dir, config: ConsolidationConfig =
     )
 
 
+def elimination_by_account_pair(spark, tables_dir, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Eliminated amounts per layer, month, entity, partner and account pair.
+
+    An eliminated posting moves its amount off its own account onto an
+    offset account (one without a flow, another with one). Summing per
+    (account, offset account) pair shows which intercompany balances each
+    entity eliminates against each partner, and on which accounts, so a
+    balance that does not match its counterpart can be traced to accounts.
+    ``eliminated`` is the total of the eliminated postings: the negated leg
+    books minus that amount on ``AccountCode`` and the offset leg books it
+    on ``offset_account``. The annotated bases are grouped once, with
+    partial aggregation before the shuffle.
+    """
+    cons = _consolidation(spark, tables_dir, config)
+    codes = config.layers
+    offset = offset_account("FlowAccount", config.offset_account_no_flow, config.offset_account_with_flow)
+
+    def legs(df: DataFrame, layer: str, matches: Column) -> DataFrame:
+        return df.select(
+            F.lit(layer).alias("D_AU"), "dataPeriod", "LevelName", "Partner", "AccountCode",
+            offset.alias("offset_account"), "LC_Amount", matches.alias("matches"),
+        )
+
+    ledger = legs(cons.ledger, codes.ledger_elimination, F.col("scope_in") * F.col("eliminate"))
+    journal = legs(cons.journal, codes.journal_elimination, F.col("eliminate"))
+    rows = ledger.unionByName(journal).where(F.col("matches") > 0)
+    return rows.groupBy("D_AU", "dataPeriod", "LevelName", "Partner", "AccountCode", "offset_account").agg(
+        F.sum("matches").cast("bigint").alias("postings"), _weighted_total(F.col("matches")).alias("eliminated")
+    )
+
+
 def journal_unscoped_carried(spark, tables_dir, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Journal postings carried forward although no usable entity flag matches them."""
     cons = _consolidation(spark, tables_dir, config)

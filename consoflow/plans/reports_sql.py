@@ -68,6 +68,22 @@ FROM rows r JOIN partner_flag_sheet p ON r.Period_Partner IS NOT DISTINCT FROM p
 GROUP BY r.D_AU, r.Period_Partner
 """
 
+# Eliminated amounts per layer, month, entity, partner, account and offset account.
+ELIMINATION_BY_ACCOUNT_PAIR_SQL = f"""
+WITH rows AS (
+  SELECT '2ELI10' AS D_AU, dataPeriod, LevelName, Partner, AccountCode, FlowAccount, Period_Partner, LC_Amount
+  FROM ({c.LEDGER_IN_SCOPE_LAYER_SQL})
+  UNION ALL
+  SELECT '1IFRS002', dataPeriod, LevelName, Partner, AccountCode, FlowAccount, Period_Partner, LC_Amount
+  FROM ({c.JOURNAL_BASE_LAYER_SQL})
+)
+SELECT r.D_AU, r.dataPeriod, r.LevelName, r.Partner, r.AccountCode,
+       CASE WHEN r.FlowAccount IS NULL THEN 'R680L' ELSE 'P606E' END AS offset_account,
+       count(*) AS postings, {_TOTAL.format(x="r.LC_Amount")} AS eliminated
+FROM rows r JOIN partner_flag_sheet p ON r.Period_Partner IS NOT DISTINCT FROM p.Period_Partner AND p.ConsoFlag = 1
+GROUP BY ALL
+"""
+
 JOURNAL_UNSCOPED_CARRIED_SQL = f"""
 SELECT Period_Level, count(*) AS rows, {_LC} AS total
 FROM ({c.JOURNAL_BASE_LAYER_SQL}) b

@@ -24,6 +24,8 @@ CASES = [
     (reports.opening_balances_null_dimensions, csql.OPENING_BALANCES_NULL_DIMENSIONS_SQL),
     (reports.consolidated_totals, reports_sql.CONSOLIDATED_TOTALS_SQL),
     (reports.layer_totals_by_month, reports_sql.LAYER_TOTALS_BY_MONTH_SQL),
+    (reports.elimination_by_account_pair, reports_sql.ELIMINATION_BY_ACCOUNT_PAIR_SQL),
+    (reports.partner_elimination_summary, reports_sql.PARTNER_ELIMINATION_SUMMARY_SQL),
 ]
 
 
