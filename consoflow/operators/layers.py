@@ -23,6 +23,9 @@ from consoflow.functions import offset_account, period_key, reverse_amount
 from consoflow.operators.lookups import FlagLookups, annotate_flags
 from consoflow.schemas import AMOUNT_TYPE, EXPORT_COLUMNS, LAYER_COLUMNS, POSTING_DIMENSIONS, require_columns
 
+# Column of a weighted layer: how many copies of the row the layer holds.
+COPIES = "copies"
+
 
 def filter_from_period(df: DataFrame, cutoff, date_col: str = "dataPeriod") -> DataFrame:
     """Remove rows dated before ``cutoff``; null dates are kept.
@@ -94,15 +97,32 @@ def _replicate(df: DataFrame, times: Column, rows: list[Column]) -> DataFrame:
     return copies.select(F.inline(F.array(*rows)))
 
 
-def keep_consolidated(annotated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def _weighted(df: DataFrame, times: Column, rows: list[Column]) -> DataFrame:
+    """Emit ``rows`` once each, with ``copies``: how many times the layer holds them.
+
+    Totals and counts of a layer follow from this form without generating
+    the copies: a row's amount counts ``copies`` times. Work then grows
+    with the input, however many flag rows a key repeats.
+    """
+    return df.select(times.alias(COPIES), F.inline(F.array(*rows)))
+
+
+def _generate(df: DataFrame, times: Column, rows: list[Column], weighted: bool) -> DataFrame:
+    return _weighted(df, times, rows) if weighted else _replicate(df, times, rows)
+
+
+def keep_consolidated(annotated: DataFrame, keep: tuple[str, ...] = (), weighted: bool = False) -> DataFrame:
     """Postings of entities flagged 1 for the month, unchanged, once per flag row."""
-    return _replicate(annotated.where(F.col("scope_in") > 0), F.col("scope_in"), [_layer_struct({}, keep)])
+    rows = annotated.where(F.col("scope_in") > 0)
+    return _generate(rows, F.col("scope_in"), [_layer_struct({}, keep)], weighted)
 
 
-def reverse_unconsolidated(annotated: DataFrame, layer: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def reverse_unconsolidated(
+    annotated: DataFrame, layer: str, keep: tuple[str, ...] = (), weighted: bool = False
+) -> DataFrame:
     """Negated copies, under ``layer``, of postings of entities flagged 0."""
     row = _layer_struct({"LC_Amount": reverse_amount(), "D_AU": F.lit(layer)}, keep)
-    return _replicate(annotated.where(F.col("scope_out") > 0), F.col("scope_out"), [row])
+    return _generate(annotated.where(F.col("scope_out") > 0), F.col("scope_out"), [row], weighted)
 
 
 def elimination_legs(layer: str, config: ConsolidationConfig, keep: tuple[str, ...] = ()) -> list[Column]:
@@ -132,19 +152,21 @@ def eliminate_intercompany(
     config: ConsolidationConfig = DEFAULT_CONFIG,
     in_scope_only: bool = False,
     keep: tuple[str, ...] = (),
+    weighted: bool = False,
 ) -> DataFrame:
     """Two elimination legs per (posting, partner flag 1) match.
 
     With ``in_scope_only`` the postings are first limited to the in-scope
     layer, so each in-scope copy is eliminated (the ledger wiring); without
-    it every base posting is eligible (the journal wiring).
+    it every base posting is eligible (the journal wiring). ``weighted``
+    gives each posting's legs once with their number of copies.
     """
     times = F.col("eliminate")
     rows = annotated.where(times > 0)
     if in_scope_only:
         rows = rows.where(F.col("scope_in") > 0)
         times = times * F.col("scope_in")
-    return _replicate(rows, times, elimination_legs(layer, config, keep))
+    return _generate(rows, times, elimination_legs(layer, config, keep), weighted)
 
 
 def annotated_base(

@@ -46,6 +46,7 @@ def opening_balances(
     *,
     shift: str = "days",
     as_text_dimensions: bool = True,
+    weight: str | None = None,
 ) -> DataFrame:
     """Roll the carry-forward base one year forward as opening flow F00.
 
@@ -54,6 +55,9 @@ def opening_balances(
     months. With ``as_text_dimensions`` every dimension becomes text first
     (null date 'NaT', other nulls 'nan'), so missing values form groups of
     their own; otherwise the columns keep their types and nulls.
+
+    With ``weight``, each base row stands for that many identical rows (see
+    ``weighted`` layers), and its amount counts that many times.
     """
     if shift == "days":
         moved = shift_days("dataPeriod", config.carry_forward_days)
@@ -75,5 +79,6 @@ def opening_balances(
         AccountCode=account,
         AccountName=account,
     )
-    relabelled = base.select(*[dims[c].alias(c) for c in OPENING_DIMENSIONS], F.col("LC_Amount"))
+    amount = F.col("LC_Amount") if weight is None else F.col("LC_Amount") * F.col(weight)
+    relabelled = base.select(*[dims[c].alias(c) for c in OPENING_DIMENSIONS], amount.alias("LC_Amount"))
     return sum_by_dimensions(relabelled, OPENING_DIMENSIONS)

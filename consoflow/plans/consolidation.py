@@ -39,6 +39,7 @@ from pyspark.sql import types as T
 from consoflow.config import DEFAULT_CONFIG, ConsolidationConfig
 from consoflow.functions import exact_total
 from consoflow.operators.layers import (
+    COPIES,
     annotated_base,
     eliminate_intercompany,
     keep_consolidated,
@@ -119,9 +120,11 @@ class Consolidation:
     def ledger_in_scope(self, annotated: DataFrame | None = None) -> DataFrame:
         return keep_consolidated(self.ledger if annotated is None else annotated)
 
-    def ledger_elimination(self, annotated: DataFrame | None = None) -> DataFrame:
+    def ledger_elimination(self, annotated: DataFrame | None = None, weighted: bool = False) -> DataFrame:
         src = self.ledger if annotated is None else annotated
-        return eliminate_intercompany(src, self.config.layers.ledger_elimination, self.config, in_scope_only=True)
+        return eliminate_intercompany(
+            src, self.config.layers.ledger_elimination, self.config, in_scope_only=True, weighted=weighted
+        )
 
     def journal_base(self, annotated: DataFrame | None = None) -> DataFrame:
         return layer_only(self.journal if annotated is None else annotated)
@@ -130,9 +133,9 @@ class Consolidation:
         src = self.journal if annotated is None else annotated
         return reverse_unconsolidated(src, self.config.layers.journal_reversal)
 
-    def journal_elimination(self, annotated: DataFrame | None = None) -> DataFrame:
+    def journal_elimination(self, annotated: DataFrame | None = None, weighted: bool = False) -> DataFrame:
         src = self.journal if annotated is None else annotated
-        return eliminate_intercompany(src, self.config.layers.journal_elimination, self.config)
+        return eliminate_intercompany(src, self.config.layers.journal_elimination, self.config, weighted=weighted)
 
     def posting_layers(self) -> dict[str, DataFrame]:
         """The seven posting layers keyed by their output layer code."""
@@ -154,10 +157,7 @@ class Consolidation:
         forward before the layers are generated: every generated row keeps
         its source's flow and date, so this equals filtering afterwards.
         """
-        ledger, journal = self.ledger, self.journal
-        if carry_only:
-            ledger = carry_forward_filter(ledger, self.config)
-            journal = carry_forward_filter(journal, self.config)
+        ledger, journal = self._sources(carry_only)
         return [
             self.ledger_in_scope(ledger),
             self.ledger_elimination(ledger),
@@ -166,11 +166,39 @@ class Consolidation:
             self.journal_elimination(journal),
         ]
 
+    def weighted_layers(self, carry_only: bool = False) -> list[DataFrame]:
+        """The five consolidated layers, each generated row once with ``copies``.
+
+        Repeated flag keys make a layer hold identical copies of a row; this
+        form holds it once with the number of copies, so totals and counts
+        cost as much as the input, not the output.
+        """
+        ledger, journal = self._sources(carry_only)
+        c = self.config
+        base = layer_only(journal).withColumn(COPIES, F.lit(1))
+        return [
+            keep_consolidated(ledger, weighted=True),
+            self.ledger_elimination(ledger, weighted=True),
+            base.select(COPIES, *LAYER_COLUMNS),
+            reverse_unconsolidated(journal, c.layers.journal_reversal, weighted=True),
+            self.journal_elimination(journal, weighted=True),
+        ]
+
+    def _sources(self, carry_only: bool) -> tuple[DataFrame, DataFrame]:
+        if not carry_only:
+            return self.ledger, self.journal
+        return carry_forward_filter(self.ledger, self.config), carry_forward_filter(self.journal, self.config)
+
     def carry_forward_base(self) -> DataFrame:
         return union_layers(*self.consolidated_layers(carry_only=True)).select(*LAYER_COLUMNS)
 
+    def weighted_carry_forward_base(self) -> DataFrame:
+        """The carry-forward base, each row once with its number of ``copies``."""
+        return union_layers(*self.weighted_layers(carry_only=True)).select(COPIES, *LAYER_COLUMNS)
+
     def opening_balances(self, **kwargs) -> DataFrame:
-        return opening_balances(self.carry_forward_base(), self.config, **kwargs)
+        """Opening balances, summed from the weighted carry-forward base."""
+        return opening_balances(self.weighted_carry_forward_base(), self.config, weight=COPIES, **kwargs)
 
     def outputs(self) -> dict[str, DataFrame]:
         """All nine outputs keyed by output name (``BP2025_<layer>``)."""

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from consoflow.config import DEFAULT_CONFIG, ConsolidationConfig
 from consoflow.functions import exact_total, offset_account
+from consoflow.operators.layers import COPIES
 from consoflow.operators.lookups import bounded_broadcast
 from consoflow.operators.rollforward import carry_forward_filter, union_layers
 from consoflow.operators.scope import master_entities
@@ -61,22 +62,29 @@ def scope_reconciliation(spark, tables_dir, config: ConsolidationConfig = DEFAUL
 
 
 def elimination_net_check(spark, tables_dir, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Rows, net and gross of both elimination layers per layer, entity-month and partner-month."""
+    """Rows, net and gross of both elimination layers per layer, entity-month and partner-month.
+
+    The layers are aggregated in their weighted form (each leg once with its
+    number of copies), so a key repeated in the flag sheets multiplies the
+    counts and totals, not the rows that are generated and shuffled.
+    """
     cons = _consolidation(spark, tables_dir, config)
-    legs = cons.ledger_elimination().unionByName(cons.journal_elimination())
+    legs = cons.ledger_elimination(weighted=True).unionByName(cons.journal_elimination(weighted=True))
     return legs.groupBy("D_AU", "Period_Level", "Period_Partner").agg(
-        F.count(F.lit(1)).alias("rows"),
-        exact_total().alias("net"),
-        exact_total(F.abs("LC_Amount")).alias("gross"),
+        F.sum(COPIES).cast("bigint").alias("rows"),
+        _weighted_total(F.col(COPIES)).alias("net"),
+        exact_total(F.abs("LC_Amount") * F.col(COPIES)).alias("gross"),
     )
 
 
 def carry_forward_reconciliation(spark, tables_dir, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per audit layer: carry-forward base rows and total against the opening balances."""
     cons = _consolidation(spark, tables_dir, config)
-    base = cons.carry_forward_base()
+    base = cons.weighted_carry_forward_base()
     opening = cons.opening_balances()
-    b = base.groupBy("D_AU").agg(F.count(F.lit(1)).alias("base_rows"), exact_total().alias("base_total"))
+    b = base.groupBy("D_AU").agg(
+        F.sum(COPIES).cast("bigint").alias("base_rows"), _weighted_total(F.col(COPIES)).alias("base_total")
+    )
     o = opening.groupBy("D_AU").agg(F.count(F.lit(1)).alias("opening_rows"), exact_total().alias("opening_total"))
     joined = b.join(o, b["D_AU"].eqNullSafe(o["D_AU"]), "left")
     return joined.select(
