@@ -111,14 +111,16 @@ class Consolidation:
         return replace(self, ledger=frames["ledger"], journal=frames["journal"])
 
     # --- the seven posting layers -------------------------------------
-    def ledger_base(self) -> DataFrame:
-        return layer_only(self.ledger)
+    # With ``weighted`` a layer holds each generated row once, with its
+    # number of copies in ``copies`` (see ``weighted_layers``).
+    def ledger_base(self, weighted: bool = False) -> DataFrame:
+        return _once(layer_only(self.ledger), weighted)
 
-    def ledger_reversal(self) -> DataFrame:
-        return reverse_unconsolidated(self.ledger, self.config.layers.ledger_reversal)
+    def ledger_reversal(self, weighted: bool = False) -> DataFrame:
+        return reverse_unconsolidated(self.ledger, self.config.layers.ledger_reversal, weighted=weighted)
 
-    def ledger_in_scope(self, annotated: DataFrame | None = None) -> DataFrame:
-        return keep_consolidated(self.ledger if annotated is None else annotated)
+    def ledger_in_scope(self, annotated: DataFrame | None = None, weighted: bool = False) -> DataFrame:
+        return keep_consolidated(self.ledger if annotated is None else annotated, weighted=weighted)
 
     def ledger_elimination(self, annotated: DataFrame | None = None, weighted: bool = False) -> DataFrame:
         src = self.ledger if annotated is None else annotated
@@ -126,12 +128,12 @@ class Consolidation:
             src, self.config.layers.ledger_elimination, self.config, in_scope_only=True, weighted=weighted
         )
 
-    def journal_base(self, annotated: DataFrame | None = None) -> DataFrame:
-        return layer_only(self.journal if annotated is None else annotated)
+    def journal_base(self, annotated: DataFrame | None = None, weighted: bool = False) -> DataFrame:
+        return _once(layer_only(self.journal if annotated is None else annotated), weighted)
 
-    def journal_reversal(self, annotated: DataFrame | None = None) -> DataFrame:
+    def journal_reversal(self, annotated: DataFrame | None = None, weighted: bool = False) -> DataFrame:
         src = self.journal if annotated is None else annotated
-        return reverse_unconsolidated(src, self.config.layers.journal_reversal)
+        return reverse_unconsolidated(src, self.config.layers.journal_reversal, weighted=weighted)
 
     def journal_elimination(self, annotated: DataFrame | None = None, weighted: bool = False) -> DataFrame:
         src = self.journal if annotated is None else annotated
@@ -174,13 +176,11 @@ class Consolidation:
         cost as much as the input, not the output.
         """
         ledger, journal = self._sources(carry_only)
-        c = self.config
-        base = layer_only(journal).withColumn(COPIES, F.lit(1))
         return [
-            keep_consolidated(ledger, weighted=True),
+            self.ledger_in_scope(ledger, weighted=True),
             self.ledger_elimination(ledger, weighted=True),
-            base.select(COPIES, *LAYER_COLUMNS),
-            reverse_unconsolidated(journal, c.layers.journal_reversal, weighted=True),
+            self.journal_base(journal, weighted=True),
+            self.journal_reversal(journal, weighted=True),
             self.journal_elimination(journal, weighted=True),
         ]
 
@@ -209,6 +209,11 @@ class Consolidation:
         return named
 
 
+def _once(layer: DataFrame, weighted: bool) -> DataFrame:
+    """A layer whose rows each appear once, in weighted form when asked."""
+    return layer.select(F.lit(1).alias(COPIES), *LAYER_COLUMNS) if weighted else layer
+
+
 def output_schema(name: str, config: ConsolidationConfig = DEFAULT_CONFIG):
     return OPENING_SCHEMA if name == config.output_name(config.layers.opening_balances) else LAYER_SCHEMA
 

@@ -174,9 +174,9 @@ def input_schema_check(spark, tables_dir, required=EXPORT_COLUMNS) -> DataFrame:
 def consolidated_totals(spark, tables_dir, config: ConsolidationConfig = DEFAULT_CONFIG, cons: Consolidation | None = None):
     """Consolidated trial balance: the five consolidated layers per month, entity, account and partner."""
     cons = cons or _consolidation(spark, tables_dir, config)
-    rows = union_layers(*cons.consolidated_layers())
+    rows = union_layers(*cons.weighted_layers())
     return rows.groupBy("dataPeriod", "LevelName", "AccountCode", "Partner").agg(
-        F.count(F.lit(1)).alias("rows"), exact_total().alias("total")
+        F.sum(COPIES).cast("bigint").alias("rows"), _weighted_total(F.col(COPIES)).alias("total")
     )
 
 
@@ -364,17 +364,23 @@ LAYER_QUERY_NAMES = (
 )
 
 
-def labelled_layers(cons: Consolidation) -> DataFrame:
-    """The seven posting layers stacked, each row labelled by its layer name in ``layer``."""
-    parts = [getattr(cons, method)().select(F.lit(label).alias("layer"), "*") for label, method in LAYER_QUERY_NAMES]
+def labelled_layers(cons: Consolidation, weighted: bool = False) -> DataFrame:
+    """The seven posting layers stacked, each row labelled by its layer name in ``layer``.
+
+    With ``weighted`` each generated row appears once with its ``copies``.
+    """
+    parts = [
+        getattr(cons, method)(weighted=weighted).select(F.lit(label).alias("layer"), "*")
+        for label, method in LAYER_QUERY_NAMES
+    ]
     return union_layers(*parts)
 
 
 def layer_totals_by_month(spark, tables_dir, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows and totals of each posting layer per accounting month."""
-    rows = labelled_layers(_consolidation(spark, tables_dir, config))
+    rows = labelled_layers(_consolidation(spark, tables_dir, config), weighted=True)
     return rows.groupBy("layer", F.trunc("dataPeriod", "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("rows"), exact_total().alias("total")
+        F.sum(COPIES).cast("bigint").alias("rows"), _weighted_total(F.col(COPIES)).alias("total")
     )
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from consoflow.plans import consolidation
 from consoflow.plans import consolidation_sql as csql
 from consoflow.plans import reports, reports_sql
-from tests.oracle import assert_same_rows
+from consoflow.schemas import LAYER_COLUMNS
+from tests.oracle import assert_same_rows, normalized
 from tests.tables import write_tables
 
 CASES = [
@@ -93,3 +94,14 @@ def test_result_does_not_depend_on_partitioning(spark, small_tables):
     a = sorted(map(tuple, Consolidation.build(inputs).opening_balances().collect()))
     b = sorted(map(tuple, Consolidation.build(spread).opening_balances().collect()))
     assert a == b
+
+
+def test_weighted_layers_expand_to_the_generated_layers(spark, small_tables):
+    cons = consolidation.Consolidation.build(consolidation.ConsolidationInputs.from_tables(spark, small_tables))
+    most = 0
+    for weighted, generated in zip(cons.weighted_layers(), cons.consolidated_layers()):
+        most = max(most, weighted.agg(F.max("copies")).first()[0] or 0)
+        copies = F.array_repeat(F.struct(*LAYER_COLUMNS), F.col("copies"))
+        expanded = weighted.select(F.explode(copies).alias("r")).select("r.*")
+        assert normalized(map(tuple, expanded.collect())) == normalized(map(tuple, generated.collect()))
+    assert most > 1
