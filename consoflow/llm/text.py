@@ -117,3 +117,10 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def per_text(run: Texts, text_of: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
     """Sum of ``weights`` (or count) over the items of each text."""
     return np.bincount(text_of, weights, minlength=len(run))
+
+
+def spread(run: Texts, data: np.ndarray, gap: int, fill: int) -> np.ndarray:
+    """The bytes ``data`` of a run with ``gap`` bytes ``fill`` before each text and after the last."""
+    out = np.full(len(data) + gap * (len(run) + 1), fill, np.uint8)
+    out[np.arange(len(data)) + gap * np.repeat(np.arange(1, len(run) + 1), np.diff(run.offsets))] = data
+    return out
