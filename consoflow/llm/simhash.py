@@ -215,11 +215,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
 def keep_one_of_each(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """The documents without near-duplicates: of each component, the one with the smallest ``doc_id`` stays.
 
-    Documents whose component has no id (all null) stay.
+    Documents without a ``doc_id`` stay.
     """
     found = near_duplicates(documents, shingle_words, radius)
-    gone = found.where("doc_id <> component_id or (doc_id is null and component_id is not null)")
-    return documents.join(gone.select(F.col("doc_id").alias("gone_id")).distinct(), F.col("doc_id").eqNullSafe(F.col("gone_id")), "left_anti")
+    return documents.join(found.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
