@@ -152,22 +152,27 @@ def fit(described: DataFrame) -> QualityModel | None:
     return QualityModel(centre, spread, weights, (bins["step"].to_numpy() + 0.5) / _STEPS * 2 - 0.5, chances)
 
 
+@F.arrow_udf("array<double>")
+def _numbers(column: pa.Array) -> pa.Array:
+    rows = statistics(column)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32()), pa.array(rows.ravel()))
+
+
+def _learn(documents: DataFrame, labels: DataFrame) -> tuple[DataFrame, QualityModel | None]:
+    described = checkpointed(documents.select("doc_id", _numbers("text").alias("numbers")))
+    known = labels.groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    return described, fit(described.join(known, "doc_id"))
+
+
 def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``score`` (chance of label 1) and ``predicted`` of each document.
 
     Learns from the documents that ``labels`` (``doc_id``, ``quality``) names;
     repeated labels of a document count as their mean, null labels not at all.
-    Null text counts as empty. Without any label every score is 0.5.
+    Null text counts as empty. Without any label every score is 0.5. Repeated
+    rows stay.
     """
-
-    @F.arrow_udf("array<double>")
-    def numbers(column: pa.Array) -> pa.Array:
-        rows = statistics(column)
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32()), pa.array(rows.ravel()))
-
-    described = checkpointed(documents.select("doc_id", numbers("text").alias("numbers")))
-    known = labels.groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    model = fit(described.join(known, "doc_id"))
+    described, model = _learn(documents, labels)
     if model is None:
         return described.select("doc_id", F.lit(0.5).alias("score"), F.lit(1).alias("predicted"))
     shared = documents.sparkSession.sparkContext.broadcast(model)
@@ -179,6 +184,20 @@ def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return described.select("doc_id", score("numbers").alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents with a score of 0.5 or more (see :func:`score_documents`), with all their columns."""
+    _, model = _learn(documents, labels)
+    if model is None:
+        return documents
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("boolean")
+    def good(column: pa.Array) -> pa.Array:
+        return pa.array(shared.value.score(statistics(column)) >= 0.5)
+
+    return documents.where(good("text"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores all documents from two thirds of the labels; ``held_out`` marks the documents whose labels are not used."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1

@@ -29,7 +29,7 @@ def rules() -> dict[str, Column]:
         "symbols": _share("n_symbols", "n_words", 0.1),
         "exclamations": _share("n_exclamations", "n_words", 0.2),
         "capitals": _share("n_capitals", "word_chars", 0.4),
-        "repeated_lines": _share("n_dup_lines", "n_lines", 0.3),
+        "repeated_lines": _share("n_dup_lines", "n_lines", 0.5),
         "word_length": (F.col("word_chars") < 2 * F.col("n_words")) | (F.col("word_chars") > 15 * F.col("n_words")),
     }
 
@@ -71,7 +71,7 @@ def measure(documents: DataFrame) -> DataFrame:
     windows = F.when(F.col("n_words") > 2, F.slice("triples", F.lit(1), (F.col("n_words") - 2).cast("int"))).otherwise(F.array().cast("array<bigint>"))
     hashed = counted.withColumn("windows", windows)
     # Sorted windows with their places: equal ones stand side by side.
-    placed = F.array_sort(F.transform("windows", lambda window, i: F.struct(window.alias("window"), i.alias("at"))))
+    placed = F.sort_array(F.transform("windows", lambda window, i: F.struct(window.alias("window"), i.alias("at"))))
     some = F.size(F.array_distinct("windows")) < F.size("windows")
     ordered = hashed.withColumn("ordered", F.when(some, placed))
     twice = F.filter(
