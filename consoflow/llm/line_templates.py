@@ -16,12 +16,16 @@ from consoflow.llm.components import checkpointed
 from consoflow.sources.tables import read_table
 
 #: Leading tokens that lead to a leaf.
-DEPTH = 3
+DEPTH = 4
 #: Documents that make a template recurrent; two are enough for long lines, which don't recur by chance.
 LEAST_DOCUMENTS, LONG_TOKENS = 3, 50
 #: Share of a template's tokens that must be fixed.
 LEAST_FIXED = 0.8
 
+#: Bits that mark documents by hash, so that the texts of most others needn't move. The marks
+#: take 4 MB at any size; with very many documents marked, more texts move than need be.
+_MARKS = 1 << 24
+
 _GAP = r"[\x20\x09-\x0D]+"
 _VARIABLE = "<*>"
 
@@ -39,6 +43,15 @@ def _lines(documents: DataFrame) -> DataFrame:
     return tokens.select("doc_id", "at", F.size("tokens").alias("size"), leaf.alias("leaf"), F.xxhash64("tokens").alias("line"))
 
 
+def _marked(documents: DataFrame, some: DataFrame) -> DataFrame:
+    """Adds ``__marked``: true for all documents whose ``doc_id`` is in ``some``, and for few others."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(_MARKS))
+    word, bit = F.floor(slot / 64).alias("__word"), F.expr("shiftleft(1L, cast(__slot % 64 as int))")
+    marks = some.select(slot.alias("__slot")).select(F.floor(F.col("__slot") / 64).alias("__word"), bit.alias("bit")).groupBy("__word").agg(F.expr("bit_or(bit)").alias("__bits"))
+    placed = documents.select("*", slot.alias("__slot"), word).join(F.broadcast(marks), "__word", "left")
+    return placed.withColumn("__marked", F.coalesce(F.col("__bits").bitwiseAND(bit) != 0, F.lit(False))).drop("__word", "__slot", "__bits")
+
+
 def _recurring(documents: Column | str, size: Column | str) -> Column:
     documents, size = (F.col(c) if isinstance(c, str) else c for c in (documents, size))
     return (documents >= LEAST_DOCUMENTS) | (documents >= 2) & (size >= LONG_TOKENS)
@@ -74,16 +87,18 @@ def _general_templates(documents: DataFrame, alike: DataFrame) -> DataFrame:
     mixed = leaves.where((F.col("lines") > 1) & _recurring("documents", "size") & (F.col("size") > DEPTH)).select("leaf")
     # The text of each such line is read once, in the first document that has it.
     wanted = alike.join(mixed, "leaf", "left_semi").select("first.doc_id", F.struct("first.at", "leaf", "line", "documents").alias("wanted"))
-    texts = documents.join(wanted.groupBy("doc_id").agg(F.collect_list("wanted").alias("wanted")), "doc_id")
+    wanted = checkpointed(wanted.groupBy("doc_id").agg(F.collect_list("wanted").alias("wanted")))
+    texts = _marked(documents, wanted).where("__marked").join(wanted, "doc_id")
     texts = texts.select(F.col("doc_id").alias("first_id"), F.split("text", "\n").alias("lines"), F.explode("wanted").alias("wanted"))
     tokens = texts.select("first_id", "wanted.leaf", "wanted.line", "wanted.documents", _tokens(F.get("lines", F.col("wanted.at"))).alias("tokens"))
     line = ["leaf", "line", "size", "documents", "first_id"]
-    placed = tokens.select("*", F.size("tokens").alias("size")).select(*line, F.posexplode("tokens").alias("place", "token"))
-    shared = placed.groupBy("leaf", "place", "token").agg(F.sum("documents").alias("having"))
-    fixed = F.when(_recurring("having", "size"), F.col("token")).otherwise(_VARIABLE)
-    parts = placed.join(shared, ["leaf", "place", "token"]).select(*line, F.xxhash64("place", fixed).alias("part"), (fixed != _VARIABLE).cast("int").alias("fixed"))
-    templates = parts.groupBy(*line).agg(F.expr("bit_xor(part)").alias("template"), F.sum("fixed").alias("fixed"))
-    return templates.where(F.col("fixed") >= LEAST_FIXED * F.col("size"))
+    tokens = checkpointed(tokens.select("*", F.size("tokens").alias("size"), F.transform("tokens", lambda token: F.xxhash64(token)).alias("hashes")).drop("tokens"))
+    placed = tokens.select("leaf", "line", "size", "documents", F.posexplode("hashes").alias("place", "token"))
+    shared = placed.groupBy("leaf", "place", "token").agg(F.sum("documents").alias("having"), F.max("size").alias("size"))
+    fixed = shared.where(_recurring("having", "size")).select("leaf", "place", "token")
+    parts = placed.select("leaf", "line", "place", "token").join(fixed, ["leaf", "place", "token"])
+    templates = parts.groupBy("leaf", "line").agg(F.expr("bit_xor(xxhash64(place, token))").alias("template"), F.count("*").alias("fixed"))
+    return tokens.select(*line).join(templates, ["leaf", "line"]).where(F.col("fixed") >= LEAST_FIXED * F.col("size"))
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -92,13 +107,15 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     See :func:`repeated_lines`. Null and empty texts, other columns and repeated
     rows stay as they are; a column named ``n_dropped`` is replaced.
     """
-    lines = F.split("text", "\n")
-    joined = documents.drop("n_dropped").join(repeated_lines(documents).withColumnRenamed("places", "__places"), "doc_id", "left")
-    places = F.col("__places")
+    lines, places = F.split("text", "\n"), F.col("__places")
+    dropped = checkpointed(repeated_lines(documents).withColumnRenamed("places", "__places"))
+    marked = _marked(documents.drop("n_dropped"), dropped)
+    touched = marked.where("__marked").join(dropped, "doc_id", "left")
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places), lambda at: F.get(lines, at))
     text = F.when(places.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    columns = [text.alias(name) if name == "text" else F.col(f"`{name}`") for name in documents.columns if name != "n_dropped"]
-    return joined.select(*columns, F.when(places.isNull(), 0).otherwise(F.size(places)).alias("n_dropped"))
+    names = [name for name in documents.columns if name != "n_dropped"]
+    changed = touched.select(*[text.alias(name) if name == "text" else F.col(f"`{name}`") for name in names], F.when(places.isNull(), 0).otherwise(F.size(places)).alias("n_dropped"))
+    return changed.unionByName(marked.where("not __marked").select(*names, F.lit(0).alias("n_dropped")))
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
