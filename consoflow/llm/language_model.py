@@ -149,10 +149,14 @@ def build_tree(depth: np.ndarray, code: np.ndarray, count: np.ndarray) -> Contex
     levels = []
     for level in range(int(depth.max(initial=-1)) + 1):
         some, n = code[depth == level], count[depth == level]
-        nodes = np.concatenate([(some & ~np.int64(0xFF)) | (1 << bit) | ((some & 0xFF) >> (8 - bit)) for bit in range(8)])
-        ones = np.concatenate([some >> (7 - bit) & 1 for bit in range(8)])
-        keys, which = np.unique(nodes, return_inverse=True)
-        levels.append((keys, *(np.bincount(which, np.tile(n, 8) * (ones == value), len(keys)) for value in (0, 1))))
+        parts = []
+        for bit in range(8):
+            keys, which = np.unique((some & ~np.int64(0xFF)) | (1 << bit) | ((some & 0xFF) >> (8 - bit)), return_inverse=True)
+            one = some >> (7 - bit) & 1
+            parts.append((keys, np.bincount(which, n * (1 - one), len(keys)), np.bincount(which, n * one, len(keys))))
+        keys, zeros, ones = map(np.concatenate, zip(*parts, strict=True))
+        order = np.argsort(keys)
+        levels.append((keys[order], zeros[order], ones[order]))
     # From the deepest level up: how well does a context do alone, and how well do its longer contexts?
     alone, below = [], None
     for level in reversed(range(len(levels))):
