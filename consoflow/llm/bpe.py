@@ -16,18 +16,18 @@ from functools import lru_cache
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from consoflow.llm.pieces import PieceIds
-from consoflow.llm.text import texts
+from consoflow.llm.text import Texts, texts
 from consoflow.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Token-position rows given to one query, and rounds after which a query on
 #: long words starts anew from its last round; both only bound memory.
-_ROWS, _ROUNDS = 500_000, 64
+_ROWS, _ROUNDS = 250_000, 64
 #: Bytes from which a word counts as long.
 _LONG = 64
 
@@ -108,7 +108,7 @@ class Codec:
         # One character stands for each byte, as text can be concatenated in order.
         letters = ["".join(chr(byte or 256) for byte in token) for token in self.ranks]
         self._bytes = np.array([self.ranks.get(bytes([byte]), -1) for byte in range(256)], np.int32)
-        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         self._create("CREATE TABLE merges AS SELECT * FROM given", pa.table({"left_id": left_id, "right_id": right_id, "merged": merged}))
         self._create("CREATE TABLE vocabulary AS SELECT * FROM given", pa.table({"id": pa.array(self.ranks.values(), pa.int32()), "letters": letters}))
         self.pieces = PieceIds(self._contract)
@@ -180,52 +180,30 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-def encoder(spark: SparkSession, rank_lines: bytes):
-    """A column function: text to its ids, as little-endian unsigned 32-bit integers.
+def encode_documents(documents: DataFrame, rank_lines: bytes) -> DataFrame:
+    """Adds ``ids`` of ``text`` (little-endian unsigned 32-bit integers) and ``decoded``, the bytes those ids stand for.
 
     Null counts as empty text and gives empty bytes. Strings that look like
-    special tokens are ordinary text.
+    special tokens are ordinary text. Rows and other columns stay as they are;
+    columns already named ``ids`` or ``decoded`` are replaced. An empty table
+    gives an empty table.
     """
-    shared = spark.sparkContext.broadcast(rank_lines)
+    shared = documents.sparkSession.sparkContext.broadcast(rank_lines)
 
-    @F.arrow_udf("binary")
-    def encode(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("struct<ids:binary,decoded:binary>")
+    def code(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(shared.value)
         for batch in column:
-            out: list[bytes] = []
-            for run in texts(batch):
-                ids, ends = own.pieces.encode(run)
-                data, last = ids.astype("<u4").tobytes(), 0
-                for end in (ends * 4).tolist():
-                    out.append(data[last:end])
-                    last = end
-            yield pa.array(out, pa.binary())
+            yield pa.concat_arrays([_coded(own, run) for run in texts(batch)])
 
-    return encode
+    coded = documents.withColumn("ids", code("text"))
+    return coded.withColumn("decoded", F.col("ids.decoded")).withColumn("ids", F.col("ids.ids"))
 
 
-def decoder(spark: SparkSession, rank_lines: bytes):
-    """A column function: ids as written by :func:`encoder` to the bytes of the text; null gives empty bytes."""
-    shared = spark.sparkContext.broadcast(rank_lines)
-
-    @F.arrow_udf("binary")
-    def decode(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = codec(shared.value)
-        for batch in column:
-            yield pa.array(own.decode([np.frombuffer(each or b"", "<u4").astype(np.int32) for each in batch.to_pylist()]), pa.binary())
-
-    return decode
-
-
-def encode_documents(documents: DataFrame, rank_lines: bytes, text: str | Column = "text") -> DataFrame:
-    """Adds ``ids`` (see :func:`encoder`) and ``decoded``, the bytes those ids stand for.
-
-    Rows and other columns stay as they are; columns already named ``ids`` or
-    ``decoded`` are replaced. An empty table gives an empty table.
-    """
-    spark = documents.sparkSession
-    with_ids = documents.withColumn("ids", encoder(spark, rank_lines)(text))
-    return with_ids.withColumn("decoded", decoder(spark, rank_lines)("ids"))
+def _coded(own: Codec, run: Texts) -> pa.Array:
+    ids, ends = own.pieces.encode(run)
+    each = np.split(ids, ends[:-1])
+    return pa.StructArray.from_arrays([pa.array([some.astype("<u4").tobytes() for some in each], pa.binary()), pa.array(own.decode(each), pa.binary())], ["ids", "decoded"])
 
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

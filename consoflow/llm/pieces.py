@@ -85,7 +85,7 @@ class PieceIds:
     ``encode`` gives the ids of some pieces, one piece after the other, and how many each has.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], most: int = 2_000_000):
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], most: int = 1_000_000):
         self._encode, self._most = encode, most
         self._clear()
 
