@@ -35,8 +35,8 @@ def flag_counts(flags: DataFrame, key: str, flag: str, out_key: str = "flag_key"
     f = F.col(flag)
     usable = flags.where(f.isin(0.0, 1.0))
     return usable.groupBy(F.col(key).alias(out_key)).agg(
-        F.sum(F.when(f == 0.0, 1).otherwise(0)).cast("int").alias("n_zero"),
-        F.sum(F.when(f == 1.0, 1).otherwise(0)).cast("int").alias("n_one"),
+        F.sum(F.when(f == 0.0, 1).otherwise(0)).cast("bigint").alias("n_zero"),
+        F.sum(F.when(f == 1.0, 1).otherwise(0)).cast("bigint").alias("n_one"),
     )
 
 

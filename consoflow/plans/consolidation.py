@@ -44,6 +44,7 @@ from consoflow.operators.layers import (
     eliminate_intercompany,
     keep_consolidated,
     layer_only,
+    prepare_ledger,
     reverse_unconsolidated,
 )
 from consoflow.operators.lookups import FlagLookups
@@ -304,10 +305,15 @@ def _consolidation(spark, tables_dir, config) -> Consolidation:
     return Consolidation.build(ConsolidationInputs.from_tables(spark, tables_dir), config)
 
 
+def base_layer(spark: SparkSession, tables_dir: str, table: str, layer: str, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The base layer of one export; no flag or other table is read."""
+    return layer_only(prepare_ledger(read_table(spark, tables_dir, table), layer, config))
+
+
 def ledger_base_layer(spark: SparkSession, tables_dir: str, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Posting layer 0LIA01: the ledger after cutoff and exclusion, stamped and keyed."""
-    cons = _consolidation(spark, tables_dir, config)
-    return _publish(spark, cons.ledger_base(), "ledger_base_layer", config.layers.ledger_base, config)
+    base = base_layer(spark, tables_dir, "ledger_postings", config.layers.ledger_base, config)
+    return _publish(spark, base, "ledger_base_layer", config.layers.ledger_base, config)
 
 
 def ledger_out_of_scope_reversal(spark, tables_dir, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -332,8 +338,8 @@ def ledger_intercompany_elimination(spark, tables_dir, config: ConsolidationConf
 
 def journal_base_layer(spark, tables_dir, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Posting layer 1IFRS000: the manual journal after cutoff and exclusion."""
-    cons = _consolidation(spark, tables_dir, config)
-    return _publish(spark, cons.journal_base(), "journal_base_layer", config.layers.journal_base, config)
+    base = base_layer(spark, tables_dir, "journal_entries", config.layers.journal_base, config)
+    return _publish(spark, base, "journal_base_layer", config.layers.journal_base, config)
 
 
 def journal_out_of_scope_reversal(spark, tables_dir, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -40,8 +40,8 @@ from consoflow.plans.consolidation import (
 )
 from consoflow.plans.reports import LAYER_QUERY_NAMES
 from consoflow.schemas import LAYER_COLUMNS, OPENING_DIMENSIONS
-from consoflow.sources.files import is_complete_output, path_exists
-from consoflow.sources.tables import work_root
+from consoflow.sources.files import file_states, is_complete_output, path_exists
+from consoflow.sources.tables import table_path, work_root
 
 
 def fingerprint(*parts) -> str:
@@ -53,8 +53,14 @@ def fingerprint(*parts) -> str:
 
 
 def consolidation_resume(spark, tables_dir, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Run or restart the consolidation of a table folder, keeping outputs a stopped run committed."""
-    folder = f"{work_root(spark)}/consolidation-{fingerprint(tables_dir, config)}"
+    """Run or restart the consolidation of a table folder, keeping outputs a stopped run committed.
+
+    Outputs belong to the input files as they are: once a file is replaced or
+    added, the next run starts anew.
+    """
+    tables = ("ledger_postings", "journal_entries", "entity_flag_sheet", "partner_flag_sheet")
+    states = [file_states(spark, table_path(tables_dir, name)) for name in tables]
+    folder = f"{work_root(spark)}/consolidation-{fingerprint(states, config)}"
     inputs = ConsolidationInputs.from_tables(spark, tables_dir)
     return run_consolidation(spark, inputs, folder, config, resume=True)
 

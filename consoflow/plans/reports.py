@@ -18,7 +18,7 @@ from consoflow.operators.layers import COPIES
 from consoflow.operators.lookups import bounded_broadcast
 from consoflow.operators.rollforward import carry_forward_filter, union_layers
 from consoflow.operators.scope import master_entities
-from consoflow.plans.consolidation import Consolidation, ConsolidationInputs
+from consoflow.plans.consolidation import Consolidation, ConsolidationInputs, base_layer
 from consoflow.plans.flags import entity_codes, entity_master_header
 from consoflow.schemas import EXPORT_COLUMNS, TOTAL_TYPE, missing_columns
 from consoflow.sources.tables import read_table
@@ -267,7 +267,7 @@ def posting_column_profile(spark, tables_dir, relative_error: float = 0.01) -> D
     for table, source in SOURCES:
         df = read_table(spark, tables_dir, table)
         aggs = [F.count(F.lit(1)).alias("_rows")]
-        for c in df.columns:
+        for c in EXPORT_COLUMNS:
             aggs += [
                 F.count(F.when(F.col(f"`{c}`").isNull(), 1)).alias(f"n_{c}"),
                 F.approx_count_distinct(F.col(f"`{c}`"), relative_error).alias(f"d_{c}"),
@@ -281,7 +281,7 @@ def posting_column_profile(spark, tables_dir, relative_error: float = 0.01) -> D
                         F.col(f"`n_{c}`").cast("bigint").alias("nulls"),
                         F.col(f"`d_{c}`").cast("double").alias("distinct_estimate"),
                     )
-                    for c in df.columns
+                    for c in EXPORT_COLUMNS
                 ]
             )
         )
@@ -299,8 +299,7 @@ def account_amount_quantiles(spark, tables_dir, config: ConsolidationConfig = DE
     ``percentile_approx`` returns amounts that occur in the group, within a
     rank error of 1/accuracy of the group's rows.
     """
-    cons = _consolidation(spark, tables_dir, config)
-    rows = cons.ledger_base().where(F.col("LC_Amount").isNotNull())
+    rows = base_layer(spark, tables_dir, "ledger_postings", config.layers.ledger_base, config).where(F.col("LC_Amount").isNotNull())
     q = F.percentile_approx("LC_Amount", [0.01, 0.5, 0.99], accuracy)
     return rows.groupBy("codeAcc").agg(F.count(F.lit(1)).alias("rows"), q.alias("q")).select(
         "codeAcc",

@@ -35,6 +35,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if not s.getPath().getName().startswith(("_", "."))]
 
 
+def file_states(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, length and modification time of every file under ``path``, sorted."""
+    fs, p = _fs_path(spark, path)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` to ``target`` (one metadata operation on the file system)."""
     fs, src = _fs_path(spark, source)

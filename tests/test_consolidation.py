@@ -101,7 +101,7 @@ def test_weighted_layers_expand_to_the_generated_layers(spark, small_tables):
     most = 0
     for weighted, generated in zip(cons.weighted_layers(), cons.consolidated_layers()):
         most = max(most, weighted.agg(F.max("copies")).first()[0] or 0)
-        copies = F.array_repeat(F.struct(*LAYER_COLUMNS), F.col("copies"))
+        copies = F.array_repeat(F.struct(*LAYER_COLUMNS), F.col("copies").cast("int"))
         expanded = weighted.select(F.explode(copies).alias("r")).select("r.*")
         assert normalized(map(tuple, expanded.collect())) == normalized(map(tuple, generated.collect()))
     assert most > 1
