@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from consoflow.llm.components import checkpointed
-from consoflow.llm.text import LOWER, Texts, as_long, hashes, spread, texts, words
+from consoflow.llm.text import LOWER, Texts, hashes, per_text, spread, texts, words
 from consoflow.sources.tables import read_table
 
 DEPTH = 5
@@ -32,11 +32,13 @@ _END = 0xFF
 #: Hash of the token that ends each text.
 _END_TOKEN = np.uint64(0)
 
-#: Most context-symbol pairs, and most words, that are sent to every task. The most
-#: frequent contexts are kept; rarer ones are covered by the shorter contexts they end in,
-#: and counts of rarer words are joined instead.
-MOST_CONTEXT_SYMBOLS = 1 << 20
-MOST_WORDS = 1 << 20
+#: Contexts of up to so many bytes form one small tree that every task has. Longer ones
+#: stay distributed, by the bytes that they end in.
+SHARED = 2
+#: Most contexts (with a next byte) and words that every task has at hand. All others are
+#: joined, so these sizes change the speed and not the result.
+FREQUENT_CODES = 1 << 20
+FREQUENT_WORDS = 1 << 20
 
 
 def byte_contexts(run: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -92,6 +94,9 @@ class ContextTree(NamedTuple):
 
     keys: list[np.ndarray]
     chances: list[np.ndarray]
+    mixed: np.ndarray
+    """At the deepest level: what the contexts up to there add to the chance, and the weight left for longer ones."""
+    left: np.ndarray
 
     def log10(self, codes: np.ndarray) -> np.ndarray:
         """Log10 probability of the lowest byte of each code after the bytes above it."""
@@ -101,7 +106,7 @@ class ContextTree(NamedTuple):
             node = context | (1 << bit) | (symbol >> (8 - bit))
             chance, open_ = np.full(len(codes), 0.5), np.arange(len(codes))
             for depth in reversed(range(len(self.keys))):
-                key = node[open_] & ((1 << 8 * (depth + 1)) - 1)
+                key = node[open_] & _mask(depth)
                 at = np.minimum(np.searchsorted(self.keys[depth], key), len(self.keys[depth]) - 1)
                 found = self.keys[depth][at] == key
                 chance[open_[found]] = self.chances[depth][at[found]]
@@ -111,19 +116,109 @@ class ContextTree(NamedTuple):
         return total
 
 
+NO_TREE = ContextTree([], [], np.zeros(0), np.zeros(0))
+
+
+class Nodes(NamedTuple):
+    """Decisions of one depth, by key: how often each was 0 and 1."""
+
+    keys: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+
+
+def _mask(depth: int) -> np.int64:
+    return np.int64((1 << 8 * (depth + 1)) - 1)
+
+
+def _nodes(code: np.ndarray, count: np.ndarray, depth: int) -> Nodes:
+    some, which = np.unique(code & _mask(depth), return_inverse=True)
+    n = np.bincount(which, count)
+    parts = []
+    for bit in range(8):
+        keys, which = np.unique((some & ~np.int64(0xFF)) | (1 << bit) | ((some & 0xFF) >> (8 - bit)), return_inverse=True)
+        one = some >> (7 - bit) & 1
+        parts.append((keys, np.bincount(which, n * (1 - one), len(keys)), np.bincount(which, n * one, len(keys))))
+    keys, zeros, ones = map(np.concatenate, zip(*parts, strict=True))
+    order = np.argsort(keys)
+    return Nodes(keys[order], zeros[order], ones[order])
+
+
+_SMALL_LOG_GAMMA = np.array([math.inf, *(math.lgamma(half / 2) for half in range(1, 64))])
+
+
+def _log_gamma(values: np.ndarray) -> np.ndarray:
+    """Of multiples of one half: from a table, or by Stirling's series from 32 on."""
+    small = _SMALL_LOG_GAMMA[np.minimum(2 * values, 63).astype(np.int64)]
+    x = np.maximum(values, 32)
+    large = (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x) - 1 / (360 * x**3)
+    return np.where(values < 32, small, large)
+
+
+def _log_evidence(nodes: Nodes) -> np.ndarray:
+    """Log of the Krichevsky-Trofimov probability of seeing these counts."""
+    return _log_gamma(nodes.zeros + 0.5) + _log_gamma(nodes.ones + 0.5) - _log_gamma(nodes.zeros + nodes.ones + 1.0) - math.log(math.pi)
+
+
+def _weigh(levels: list[Nodes], first: int, split: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
+    """From the deepest level up: how well does a context do alone, and how well do its longer contexts?
+
+    ``first`` is the depth of the first level; ``split`` has the log evidence
+    of the longer contexts below the last. Returns each context's own weight,
+    and the log evidence of the first level's contexts with all below them.
+    """
+    weights = []
+    for number in reversed(range(len(levels))):
+        both = own = _log_evidence(levels[number])
+        if split is not None:
+            both = np.logaddexp(own, split) - math.log(2)
+        weights.insert(0, np.ones(len(own)) if split is None else np.exp(own - math.log(2) - both))
+        if number:
+            above = levels[number - 1].keys
+            split = np.bincount(np.searchsorted(above, levels[number].keys & _mask(first + number - 1)), both, len(above))
+    return weights, both
+
+
+def build_tree(code: np.ndarray, count: np.ndarray, above: ContextTree = NO_TREE, last: int = DEPTH, split: np.ndarray | None = None) -> ContextTree:
+    """Mixes the estimates of all depths; ``code`` and ``count`` are contexts with their next bytes.
+
+    With ``above``, continues that tree for all contexts that end alike there.
+    With ``split``, ends at depth ``last`` with that evidence from below.
+    """
+    if not len(code):
+        return above
+    first = len(above.keys)
+    levels = [_nodes(code, count, depth) for depth in range(first, last + 1)]
+    weights, _ = _weigh(levels, first, split)
+    keys, chances, mixed, left = [*above.keys], [*above.chances], above.mixed, above.left
+    for nodes, weight in zip(levels, weights, strict=True):
+        estimate = (nodes.ones + 0.5) / (nodes.zeros + nodes.ones + 1)
+        if keys:
+            parent = np.searchsorted(keys[-1], nodes.keys & _mask(len(keys) - 1))
+            before, remaining = mixed[parent], left[parent]
+        else:
+            before, remaining = np.zeros(len(estimate)), np.ones(len(estimate))
+        keys.append(nodes.keys)
+        chances.append(before + remaining * estimate)
+        mixed, left = before + remaining * weight * estimate, remaining * (1 - weight)
+    return ContextTree(keys, chances, mixed, left)
+
+
 class RecentCodes:
-    """Probabilities by a context tree that remember recent codes, one for each of ``slots`` places."""
+    """Looks codes up in a sorted table, and remembers recent ones, one for each of ``slots`` places."""
 
-    def __init__(self, tree: ContextTree, slots: int = 1 << 21):
-        self._tree, self._shift = tree, np.uint64(65 - slots.bit_length())
+    def __init__(self, keys: np.ndarray, values: np.ndarray, slots: int = 1 << 21):
+        self._keys, self._found, self._shift = np.append(keys, -1), np.append(values, np.nan), np.uint64(65 - slots.bit_length())
         self._codes, self._values = np.full(slots, -1, np.int64), np.zeros(slots)
 
-    def log10(self, codes: np.ndarray) -> np.ndarray:
+    def values(self, codes: np.ndarray) -> np.ndarray:
+        """The value of each code; NaN where the table has none."""
         slot = (codes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self._shift).view(np.int64)
         values = self._values[slot]
         other = np.flatnonzero(self._codes[slot] != codes)
         some, which = np.unique(codes[other], return_inverse=True)
-        found = self._tree.log10(some)
+        at = np.searchsorted(self._keys[:-1], some)
+        found = np.where(self._keys[at] == some, self._found[at], np.nan)
         values[other] = found[which]
         slot = slot[other]
         self._codes[slot] = codes[other]
@@ -131,65 +226,56 @@ class RecentCodes:
         return values
 
 
-def _log_evidence(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Log of the Krichevsky-Trofimov probability of seeing these counts."""
+def _by_ending(codes: DataFrame) -> DataFrame:
+    """Contexts that share their last ``SHARED + 1`` bytes in one partition, one ending after the other."""
+    ending = F.shiftright("key", 8).bitwiseAND(F.lit(int(_mask(SHARED))))
+    return codes.repartition(ending).sortWithinPartitions(ending)
 
-    def log_gamma(values: np.ndarray) -> np.ndarray:
-        some, which = np.unique(values, return_inverse=True)
-        return np.array([math.lgamma(value) for value in some.tolist()])[which]
 
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - math.log(math.pi)
+def _whole_endings(batches: Iterator[pa.RecordBatch], least: int = 1 << 17) -> Iterator[list[np.ndarray]]:
+    """Columns of ``least`` rows or more, cut between endings; one ending has 2^24 rows at most."""
+    held, size = [], 0
+    for batch in batches:
+        held.append([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        size += len(batch)
+        if size >= least:
+            columns = list(map(np.concatenate, zip(*held, strict=True)))
+            ending = columns[0] >> 8 & _mask(SHARED)
+            cut = int(np.argmax(ending == ending[-1]))
+            if cut:
+                yield [column[:cut] for column in columns]
+            held, size = [[column[cut:] for column in columns]], size - cut
+    if size:
+        yield list(map(np.concatenate, zip(*held, strict=True)))
 
 
-def build_tree(depth: np.ndarray, code: np.ndarray, count: np.ndarray) -> ContextTree:
-    """Mixes the estimates of all depths; rows are context-symbol pairs with their counts.
+def _longer_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Log evidence of the contexts longer than ``SHARED`` bytes, by the node that they continue."""
+    for code, count in _whole_endings(batches):
+        levels = [_nodes(code, count, depth) for depth in range(SHARED + 1, DEPTH + 1)]
+        keys, which = np.unique(levels[0].keys & _mask(SHARED), return_inverse=True)
+        yield pa.record_batch([pa.array(keys), pa.array(np.bincount(which, _weigh(levels, SHARED + 1)[1]))], ["key", "split"])
 
-    With each context, the shorter contexts that it ends in must be present.
-    """
-    levels = []
-    for level in range(int(depth.max(initial=-1)) + 1):
-        some, n = code[depth == level], count[depth == level]
-        parts = []
-        for bit in range(8):
-            keys, which = np.unique((some & ~np.int64(0xFF)) | (1 << bit) | ((some & 0xFF) >> (8 - bit)), return_inverse=True)
-            one = some >> (7 - bit) & 1
-            parts.append((keys, np.bincount(which, n * (1 - one), len(keys)), np.bincount(which, n * one, len(keys))))
-        keys, zeros, ones = map(np.concatenate, zip(*parts, strict=True))
-        order = np.argsort(keys)
-        levels.append((keys[order], zeros[order], ones[order]))
-    # From the deepest level up: how well does a context do alone, and how well do its longer contexts?
-    alone, below = [], None
-    for level in reversed(range(len(levels))):
-        keys, zeros, ones = levels[level]
-        own = _log_evidence(zeros, ones)
-        weight = np.ones(len(keys))
-        both = own
-        if below is not None:
-            longer, longer_zeros, longer_ones, longer_both = below
-            parent = np.searchsorted(keys, longer & ((1 << 8 * (level + 1)) - 1))
-            split = np.bincount(parent, longer_both, len(keys))
-            rest = [n - np.bincount(parent, m, len(keys)) for n, m in ((zeros, longer_zeros), (ones, longer_ones))]
-            split += _log_evidence(*rest)  # contexts that are too rare to stand alone count as one
-            both = np.logaddexp(own, split) - math.log(2)
-            weight = np.where(np.bincount(parent, minlength=len(keys)) > 0, np.exp(own - math.log(2) - both), 1.0)
-        alone.insert(0, weight)
-        below = keys, zeros, ones, both
-    # From the root down: the mix of a context and of all shorter ones.
-    chances, mixed, left = [], None, None
-    for level, (keys, zeros, ones) in enumerate(levels):
-        estimate = (ones + 0.5) / (zeros + ones + 1)
-        if level:
-            parent = np.searchsorted(levels[level - 1][0], keys & ((1 << 8 * level) - 1))
-            before, remaining = mixed[parent], left[parent]
-        else:
-            before, remaining = np.zeros(len(keys)), np.ones(len(keys))
-        chances.append(before + remaining * estimate)
-        mixed, left = before + remaining * alone[level] * estimate, remaining * (1 - alone[level])
-    return ContextTree([keys for keys, _, _ in levels], chances)
+
+def _code_scores(codes: DataFrame, top: Broadcast) -> DataFrame:
+    """``key`` and ``value`` (log10 probability) of the ``wanted`` codes; ``codes`` has all of the corpus with their ``n``."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for code, count, wanted in _whole_endings(batches):
+            if wanted.any():
+                tree = build_tree(code[count > 0], count[count > 0], top.value)
+                yield pa.record_batch([pa.array(code[wanted]), pa.array(tree.log10(code[wanted]))], ["key", "value"])
+
+    return _by_ending(codes.select("key", "n", "wanted")).mapInArrow(find, "key long, value double")
 
 
 class LanguageModel(NamedTuple):
-    tree: Broadcast
+    codes: DataFrame
+    """``key`` (a context with its next byte) and ``n`` of every context of the corpus."""
+    top: Broadcast
+    """The tree of the contexts of up to ``SHARED`` bytes."""
+    frequent_codes: Broadcast
+    """The most frequent codes and their log10 probabilities."""
     frequent: Broadcast
     """Hashes of the most frequent tokens, and the log10 of their counts and a half."""
     tokens: DataFrame
@@ -198,16 +284,23 @@ class LanguageModel(NamedTuple):
     distinct: int
 
 
-def _at_least(sizes: DataFrame, most: int) -> float:
-    """The least count (column ``n``) that leaves at most ``most`` items; column ``items`` counts them."""
-    bins = sizes.groupBy(F.floor(F.log2("n") * 8).alias("bin")).agg(F.sum("items").alias("items")).collect()
-    kept, least = 0, math.inf
-    for row in sorted(bins, reverse=True):
-        kept += row["items"]
+def _at_least(counts: DataFrame, most: int) -> F.Column:
+    """Whether a row's count ``n`` is so high that at most ``most`` rows have it or a higher one."""
+    step = F.floor(F.log2("n") * 8)
+    kept, least = 0, None
+    for row in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+        kept += row["count"]
         if kept > most:
             break
-        least = row["bin"] / 8
-    return least
+        least = row["step"]
+    return F.lit(False) if least is None else step >= least
+
+
+def _sorted(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    table = rows.toArrow()
+    keys, values = (column.to_numpy() for column in table.columns)
+    order = np.argsort(keys)
+    return keys[order], values[order]
 
 
 def fit(documents: DataFrame) -> LanguageModel:
@@ -218,23 +311,17 @@ def fit(documents: DataFrame) -> LanguageModel:
     context = documents.sparkSession.sparkContext
     text = documents.select("text")
     total = F.sum("n").alias("n")
-    pairs = text.mapInArrow(_tally("contexts"), "key long, n long").groupBy("key").agg(total)
-    depths = F.explode(F.array(*[F.struct(F.lit(d).alias("depth"), F.col("key").bitwiseAND(F.lit((1 << 8 * (d + 1)) - 1)).alias("code")) for d in range(DEPTH + 1)]))
-    levels = pairs.select(depths.alias("at"), "n").groupBy("at").agg(total)
-    symbols = F.collect_list(F.struct(F.col("at.code").alias("code"), F.col("n").alias("count")))  # 256 at most
-    contexts = levels.groupBy(F.col("at.depth").alias("depth"), F.shiftright("at.code", 8).alias("context")).agg(total, symbols.alias("symbols"))
-    contexts = checkpointed(contexts)
-    least = _at_least(contexts.select("n", F.size("symbols").alias("items")), MOST_CONTEXT_SYMBOLS)
-    kept = contexts.where(F.floor(F.log2("n") * 8) / 8 >= least).select("depth", F.inline("symbols")).toArrow()
-    tree = build_tree(*(kept[name].to_numpy().astype(np.int64) for name in ("depth", "code", "count")))
+    codes = checkpointed(text.mapInArrow(_tally("contexts"), "key long, n long").groupBy("key").agg(total))
+    # Short contexts are few whatever the corpus: two bytes and the next one.
+    short, count = _sorted(codes.groupBy(F.col("key").bitwiseAND(F.lit(int(_mask(SHARED)))).alias("key")).agg(total))
+    _, split = _sorted(_by_ending(codes).mapInArrow(_longer_evidence, "key long, split double").groupBy("key").agg(F.sum("split")))
+    top = context.broadcast(build_tree(short, count, last=SHARED, split=split))
+    frequent_codes = _sorted(_code_scores(codes.withColumn("wanted", _at_least(codes, FREQUENT_CODES)), top))
 
     tokens = checkpointed(text.mapInArrow(_tally("tokens"), "key long, n long").groupBy("key").agg(total))
     size = tokens.agg(F.coalesce(total, F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
-    least = _at_least(tokens.select("n", F.lit(1).alias("items")), MOST_WORDS)
-    frequent = tokens.where(F.floor(F.log2("n") * 8) / 8 >= least).toArrow()
-    key, n = frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
-    order = np.argsort(key)
-    return LanguageModel(context.broadcast(tree), context.broadcast((key[order], np.log10(n[order] + 0.5))), tokens, size["n"], size["distinct"])
+    frequent = _sorted(tokens.where(_at_least(tokens, FREQUENT_WORDS)).select("key", F.log10(F.col("n") + 0.5)))
+    return LanguageModel(codes, top, context.broadcast(frequent_codes), context.broadcast(frequent), tokens, size["n"], size["distinct"])
 
 
 def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -245,48 +332,57 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
     (log10 probability by the context tree) in place of columns of those names.
     Rows stay as they are, repeated ones too.
     """
-    tree, frequent = model.tree, model.frequent
+    frequent_codes, frequent = model.frequent_codes, model.frequent
 
-    @F.arrow_udf("struct<n_tokens:long,n_known:long,base:double,score:double,rare:array<long>>")
+    @F.arrow_udf("struct<n_tokens:long,n_known:long,base:double,score:double,words:array<long>,codes:array<long>>")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        recent = RecentCodes(tree.value)
+        recent = RecentCodes(*frequent_codes.value)
         for column in batches:
             yield pa.concat_arrays([score_run(run, recent) for run in texts(column)])
 
+    def lists(values: np.ndarray, text_of: np.ndarray, run: Texts) -> pa.Array:
+        ends = np.append(0, np.cumsum(per_text(run, text_of)))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[np.argsort(text_of, kind="stable")]))
+
     def score_run(run: Texts, recent: RecentCodes) -> pa.Array:
-        keys, logs = frequent.value
         codes, owner = byte_contexts(run)
-        value = np.bincount(owner, recent.log10(codes), len(run))
+        value = recent.values(codes)
+        rare = np.isnan(value)
+        keys, logs = frequent.value
         token, text_of = token_hashes(run)
-        token, text_of = np.append(token, np.full(len(run), _END_TOKEN)), np.append(text_of, np.arange(len(run)))
+        token = np.append(token, np.full(len(run), _END_TOKEN)).view(np.int64)
+        text_of = np.append(text_of, np.arange(len(run)))
         at = np.searchsorted(keys, token)
         known = at < len(keys)
         known[known] = keys[at[known]] == token[known]
-        base = np.bincount(text_of[known], logs[at[known]], len(run))
-        rare, rare_of = token[~known], text_of[~known]
-        rare = rare[np.argsort(rare_of, kind="stable")]
-        ends = np.append(0, np.cumsum(np.bincount(rare_of, minlength=len(run))))
         columns = {
-            "n_tokens": pa.array(np.bincount(text_of, minlength=len(run))),
-            "n_known": pa.array(np.bincount(text_of[known], minlength=len(run))),
-            "base": pa.array(base.astype(float)),
-            "score": pa.array(value),
-            "rare": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), as_long(rare)),
+            "n_tokens": pa.array(per_text(run, text_of)),
+            "n_known": pa.array(per_text(run, text_of[known])),
+            "base": pa.array(per_text(run, text_of[known], logs[at[known]]).astype(float)),
+            "score": pa.array(per_text(run, owner, np.where(rare, 0.0, value))),
+            "words": lists(token[~known], text_of[~known], run),
+            "codes": lists(codes[rare], owner[rare], run),
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
     added = ["n_tokens", "n_known", "base_score", "score"]
     own = F.struct(*[F.col(f"`{name}`") for name in documents.columns if name not in added and name != "text"])
     rows = checkpointed(documents.select(F.monotonically_increasing_id().alias("row"), own.alias("own"), scored("text").alias("s")))
-    rare = rows.select("row", F.explode("s.rare").alias("key")).join(model.tokens, "key", "left")
-    rare = rare.groupBy("row").agg(F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more_base"))
+    # Words and contexts that are not among the most frequent are looked up by a join.
+    rare_codes = rows.select("row", F.explode("s.codes").alias("key"))
+    asked = rare_codes.select("key", F.lit(0).cast("long").alias("n"), F.lit(True).alias("wanted"))
+    asked = asked.union(model.codes.select("key", "n", F.lit(False))).groupBy("key").agg(F.sum("n").alias("n"), F.bool_or("wanted").alias("wanted"))
+    codes = rare_codes.join(_code_scores(asked, model.top), "key").select("row", F.lit(None).cast("long").alias("n"), F.lit(0.0).alias("base"), "value")
+    words_ = rows.select("row", F.explode("s.words").alias("key")).join(model.tokens, "key", "left")
+    words_ = words_.select("row", "n", F.log10(F.coalesce("n", F.lit(0)) + 0.5).alias("base"), F.lit(0.0).alias("value"))
+    more = words_.union(codes).groupBy("row").agg(F.count("n").alias("more_known"), F.sum("base").alias("more_base"), F.sum("value").alias("more_score"))
     share = math.log10(model.total + 0.5 * (model.distinct + 1))
-    return rows.join(rare, "row", "left").select(
+    return rows.join(more, "row", "left").select(
         "own.*",
         "s.n_tokens",
         (F.col("s.n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         (F.col("s.base") + F.coalesce("more_base", F.lit(0.0)) - F.col("s.n_tokens") * share).alias("base_score"),
-        "s.score",
+        (F.col("s.score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
     )
 
 

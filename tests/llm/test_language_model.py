@@ -33,12 +33,24 @@ def test_scores_of_a_table(spark):
         assert row.score < 0
 
 
-def test_rare_words_are_counted_by_a_join(spark, monkeypatch):
+@pytest.mark.parametrize("at_hand", [0, 2, 1 << 20])
+def test_scores_do_not_depend_on_what_tasks_have_at_hand(spark, monkeypatch, at_hand):
     table = spark.createDataFrame([(i, text) for i, text in enumerate(TEXTS)], "doc_id long, text string")
-    want = {row.doc_id: row for row in lm.score(table, lm.fit(table)).collect()}
-    monkeypatch.setattr(lm, "MOST_WORDS", 2)
-    for row in lm.score(table, lm.fit(table)).collect():
+    want = {row.doc_id: row for row in lm.score(table, lm.fit(table.where("doc_id < 5"))).collect()}
+    tree = tree_of(TEXTS[:5])
+    monkeypatch.setattr(lm, "FREQUENT_WORDS", at_hand)
+    monkeypatch.setattr(lm, "FREQUENT_CODES", at_hand)
+    for row in lm.score(table, lm.fit(table.where("doc_id < 5"))).collect():
         assert row.base_score == pytest.approx(want[row.doc_id].base_score) and row.n_known == want[row.doc_id].n_known
+        assert row.score == pytest.approx(tree.log10(codes_of([TEXTS[row.doc_id]])).sum())
+
+
+def test_endings_stay_whole():
+    code = np.sort(np.random.default_rng(1).integers(0, 9, 1000)) << 8
+    batches = [pa.record_batch([pa.array(part)], ["key"]) for part in np.array_split(code, 40)]
+    parts = [part for (part,) in lm._whole_endings(iter(batches), least=60)]
+    assert np.array_equal(np.concatenate(parts), code)
+    assert all(a[-1] != b[0] for a, b in zip(parts, parts[1:]))
 
 
 def test_empty_corpus(spark):
@@ -49,10 +61,12 @@ def test_empty_corpus(spark):
     assert row.score == pytest.approx(3 * 8 * math.log10(0.5)) and row.n_known == 0
 
 
+def codes_of(some):
+    return np.concatenate([lm.byte_contexts(run)[0] for run in texts(pa.array(some, pa.string()))])
+
+
 def tree_of(some):
-    codes = np.concatenate([lm.byte_contexts(run)[0] for run in texts(pa.array(some))])
-    keys = Counter((depth, int(code) & ((1 << 8 * (depth + 1)) - 1)) for code in codes for depth in range(lm.DEPTH + 1))
-    return lm.build_tree(np.array([d for d, _ in keys]), np.array([c for _, c in keys]), np.array(list(keys.values())))
+    return lm.build_tree(*np.unique(codes_of(some), return_counts=True))
 
 
 def test_next_bytes_form_a_distribution():
@@ -65,14 +79,13 @@ def test_next_bytes_form_a_distribution():
 def test_longer_contexts_pay_off_on_held_out_text():
     rng = random.Random(1)
     made = [" ".join(rng.choices(["alpha", "beta", "gamma", "delta"], k=40)) for _ in range(60)]
-    codes = np.concatenate([lm.byte_contexts(run)[0] for run in texts(pa.array(made[50:]))])
-    bits = -tree_of(made[:50]).log10(codes).mean() * math.log2(10)
+    bits = -tree_of(made[:50]).log10(codes_of(made[50:])).mean() * math.log2(10)
     assert bits < 0.6  # two bits a word of about six bytes, and some more to learn them
 
 
-def test_remembered_codes_score_alike():
-    tree = tree_of(TEXTS)
-    codes = np.concatenate([lm.byte_contexts(run)[0] for run in texts(pa.array(TEXTS * 3))])
-    recent = lm.RecentCodes(tree, slots=16)
+def test_remembered_codes_have_their_values():
+    codes = codes_of(TEXTS * 3)
+    keys = np.unique(codes)[::2]
+    recent = lm.RecentCodes(keys, keys * 0.5, slots=16)
     for _ in range(3):
-        assert np.allclose(recent.log10(codes), tree.log10(codes))
+        assert np.array_equal(recent.values(codes), np.where(np.isin(codes, keys), codes * 0.5, np.nan), equal_nan=True)
