@@ -52,7 +52,7 @@ def opening_balances(
 
     ``shift='days'`` adds ``config.carry_forward_days`` (365: a month start in
     a leap span lands a day early); ``shift='months'`` adds twelve calendar
-    months. With ``as_text_dimensions`` every dimension becomes text first
+    months; ``shift='year'`` goes to 1 January of the next year. With ``as_text_dimensions`` every dimension becomes text first
     (null date 'NaT', other nulls 'nan'), so missing values form groups of
     their own; otherwise the columns keep their types and nulls.
 
@@ -63,6 +63,8 @@ def opening_balances(
         moved = shift_days("dataPeriod", config.carry_forward_days)
     elif shift == "months":
         moved = shift_months("dataPeriod", 12)
+    elif shift == "year":
+        moved = F.make_date(F.year("dataPeriod") + 1, F.lit(1), F.lit(1))
     else:
         raise ValueError(f"unknown shift {shift!r}")
 

@@ -117,6 +117,13 @@ OPENING_BALANCES_CALENDAR_SHIFT_SQL = _OPENING_SUM.format(
     )
 )
 
+OPENING_BALANCES_YEAR_END_SQL = _OPENING_SUM.format(
+    rows=_OPENING.format(
+        date_text="strftime(make_date(year(dataPeriod) + 1, 1, 1), '%Y-%m-%d')",
+        base=f"SELECT * FROM ({CARRY_FORWARD_BASE_SQL}) WHERE month(dataPeriod) = 12",
+    )
+)
+
 OPENING_BALANCES_NULL_DIMENSIONS_SQL = f"""
 SELECT CAST(dataPeriod + INTERVAL 365 DAY AS DATE) AS dataPeriod, LevelName,
        codeAcc || '_F00_CH' AS AccountCode, CostCentre, Partner, codeAcc,

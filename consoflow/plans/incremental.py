@@ -39,6 +39,7 @@ from consoflow.plans.consolidation import (
     run_consolidation,
 )
 from consoflow.plans.reports import LAYER_QUERY_NAMES
+from consoflow.plans.storage import write_month_table
 from consoflow.schemas import LAYER_COLUMNS, OPENING_DIMENSIONS
 from consoflow.sources.files import file_states, is_complete_output, path_exists
 from consoflow.sources.tables import table_path, work_root
@@ -87,9 +88,7 @@ def _posting_layers(cons: Consolidation) -> dict[str, DataFrame]:
 def store_posting_layers(cons: Consolidation, folder: str) -> None:
     """Write the seven posting layers as month-split tables (``month=`` folders) under ``folder``."""
     for label, df in _posting_layers(cons).items():
-        df.withColumn("month", F.trunc("dataPeriod", "month")).sortWithinPartitions("month").write.mode(
-            "overwrite"
-        ).partitionBy("month").parquet(f"{folder}/{label}")
+        write_month_table(df, f"{folder}/{label}")
 
 
 def refresh_month(spark: SparkSession, inputs: ConsolidationInputs, folder: str, month: date, config=DEFAULT_CONFIG):
@@ -108,13 +107,13 @@ def refresh_month(spark: SparkSession, inputs: ConsolidationInputs, folder: str,
     )
     cons = Consolidation.build(month_inputs, config)
     for label, df in _posting_layers(cons).items():
-        df.write.mode("overwrite").parquet(f"{folder}/{label}/month={month.isoformat()}")
+        df.hint("rebalance").write.mode("overwrite").parquet(f"{folder}/{label}/month={month.isoformat()}")
 
 
-def stored_layers(spark: SparkSession, folder: str) -> DataFrame:
-    """All stored posting layers stacked, labelled by layer, without the split column."""
+def stored_month(spark: SparkSession, folder: str, month: date) -> DataFrame:
+    """One month of the stored posting layers, stacked and labelled by layer; reads that month's files only."""
     parts = [
-        spark.read.parquet(f"{folder}/{label}").select(F.lit(label).alias("layer"), *LAYER_COLUMNS)
+        spark.read.parquet(f"{folder}/{label}").where(F.col("month") == F.lit(month)).select(F.lit(label).alias("layer"), *LAYER_COLUMNS)
         for label, _ in LAYER_QUERY_NAMES
     ]
     out = parts[0]
@@ -135,7 +134,7 @@ def monthly_layer_refresh(
     if not all(is_complete_output(spark, f"{folder}/{label}") for label, _ in LAYER_QUERY_NAMES):
         store_posting_layers(Consolidation.build(inputs, config), folder)
     refresh_month(spark, inputs, folder, month, config)
-    return _in_month(stored_layers(spark, folder), month)
+    return stored_month(spark, folder, month)
 
 
 # --- batch folding ----------------------------------------------------------

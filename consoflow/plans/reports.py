@@ -16,12 +16,12 @@ from consoflow.config import DEFAULT_CONFIG, ConsolidationConfig
 from consoflow.functions import exact_total, offset_account
 from consoflow.operators.layers import COPIES
 from consoflow.operators.lookups import bounded_broadcast
-from consoflow.operators.rollforward import carry_forward_filter, union_layers
+from consoflow.operators.rollforward import carry_forward_filter, opening_balances, union_layers
 from consoflow.operators.scope import master_entities
 from consoflow.plans.consolidation import Consolidation, ConsolidationInputs, base_layer
 from consoflow.plans.flags import entity_codes, entity_master_header
 from consoflow.schemas import EXPORT_COLUMNS, TOTAL_TYPE, missing_columns
-from consoflow.sources.tables import read_table
+from consoflow.sources.tables import new_run_dir, read_table
 
 SOURCES = (("ledger_postings", "ledger"), ("journal_entries", "journal"))
 
@@ -399,3 +399,31 @@ def opening_balances_calendar_shift(spark, tables_dir, config: ConsolidationConf
 def opening_balances_null_dimensions(spark, tables_dir, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Opening balances with typed columns and real nulls."""
     return _consolidation(spark, tables_dir, config).opening_balances(as_text_dimensions=False)
+
+
+def opening_balances_year_end(spark, tables_dir, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Year-end close: December balances only, as opening balances of 1 January."""
+    december = _consolidation(spark, tables_dir, config).weighted_carry_forward_base().where(F.month("dataPeriod") == 12)
+    return opening_balances(december, config, shift="year", weight=COPIES)
+
+
+def consolidated_year_comparison(spark, tables_dir, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Consolidated amounts per month, entity and account beside those of the same month a year earlier.
+
+    Only months that both have postings and follow a month with postings a year
+    earlier are compared. An account used in one of the two months only has a
+    total of 0 in the other.
+    """
+    rows = union_layers(*_consolidation(spark, tables_dir, config).weighted_layers()).where(F.col("dataPeriod").isNotNull())
+    keys = ("month", "LevelName", "codeAcc")
+    sums = rows.groupBy(F.trunc("dataPeriod", "month").alias("month"), "LevelName", "codeAcc").agg(_weighted_total(F.col(COPIES)).alias("sum"))
+    path = new_run_dir(spark, "consolidated_year_comparison")  # stored, so that the postings are read once
+    sums.write.parquet(path)
+    sums = spark.read.parquet(path)
+    months = sums.select("month").distinct()
+    compared = months.join(months.select(F.add_months("month", 12).alias("month")), "month", "left_semi")
+    this_year = sums.select(*keys, F.col("sum").alias("total"), F.lit(None).cast(TOTAL_TYPE).alias("prior_total"))
+    year_before = sums.select(F.add_months("month", 12).alias("month"), *keys[1:], F.lit(None).cast(TOTAL_TYPE).alias("total"), F.col("sum").alias("prior_total"))
+    both = this_year.unionByName(year_before).join(compared, "month", "left_semi")
+    both = both.groupBy(*keys).agg(exact_total("total").alias("total"), exact_total("prior_total").alias("prior_total"))
+    return both.withColumn("change", (F.col("total") - F.col("prior_total")).cast(TOTAL_TYPE))

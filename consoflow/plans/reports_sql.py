@@ -109,6 +109,22 @@ FROM ({c._CONSOLIDATED_UNION}) u
 GROUP BY dataPeriod, LevelName, AccountCode, Partner
 """
 
+CONSOLIDATED_YEAR_COMPARISON_SQL = f"""
+WITH r AS (
+  SELECT CAST(date_trunc('month', dataPeriod) AS DATE) AS month, LevelName, codeAcc, LC_Amount
+  FROM ({c._CONSOLIDATED_UNION}) u WHERE dataPeriod IS NOT NULL
+), compared AS (
+  SELECT DISTINCT month FROM r WHERE CAST(month - INTERVAL 12 MONTH AS DATE) IN (SELECT month FROM r)
+), sums AS (
+  SELECT m.month, LevelName, codeAcc,
+         {_TOTAL.format(x="CASE WHEN r.month = m.month THEN LC_Amount END")} AS total,
+         {_TOTAL.format(x="CASE WHEN r.month < m.month THEN LC_Amount END")} AS prior_total
+  FROM compared m JOIN r ON r.month IN (m.month, CAST(m.month - INTERVAL 12 MONTH AS DATE))
+  GROUP BY ALL
+)
+SELECT *, CAST(total - prior_total AS DECIMAL(38,4)) AS change FROM sums
+"""
+
 DROPPED_ROWS_AUDIT_SQL = f"""
 WITH r AS (
   SELECT 'ledger_postings' AS input, dataPeriod, LevelName, Amount FROM ledger_postings

@@ -40,11 +40,10 @@ def month_of(output_df: DataFrame) -> F.Column:
 def write_month_table(df: DataFrame, path: str) -> DataFrame:
     """Overwrite the table at ``path`` with ``df`` split by month; returns the stored table.
 
-    Rows are only sorted by month inside each task before writing (no
-    shuffle), so every task writes one file per month it holds.
+    Rows are dealt by month first; adaptive execution splits large months and
+    merges small ones, so files follow the data's size and not the task count.
     """
-    with_month = df.withColumn("month", month_of(df))
-    with_month.sortWithinPartitions("month").write.mode("overwrite").partitionBy("month").parquet(path)
+    df.withColumn("month", month_of(df)).hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -84,24 +84,27 @@ def parse_export_lines(lines: DataFrame, headers: DataFrame | None = None, broad
     Columns: file_name, line_no, text, accepted, then the ten used columns
     (``dataPeriod`` DATE, ``Amount`` DECIMAL(20,4), the rest STRING). The
     header table has one row per file and is broadcast when small enough.
+    Lines of a file without a header line fail the job.
     """
     decoded = decoded_lines(lines)
     if headers is None:
         headers = export_headers(decoded)
     headers = bounded_broadcast(headers, broadcast_limit)
-    data = decoded.where(F.col("line_no") != 0).join(headers, "file_name")
+    data = decoded.where(F.col("line_no") != 0).join(headers, "file_name", "left")
     fields = F.col("_fields")
     staged = data.select(
         "file_name", "line_no", "text", "header", *[f"_pos_{c}" for c in USED_COLUMNS],
         line_fields(F.col("text")).alias("_fields"),
     )
+    no_header = F.raise_error(F.concat(F.lit("export file without a header line: "), F.col("file_name")))
+    width = F.when(F.col("header").isNull(), no_header.cast("int")).otherwise(F.size("header"))
     # A short line is rejected by the shape check; its missing fields read as null.
     values = {c: _nullify(F.try_element_at(fields, F.col(f"_pos_{c}"))) for c in USED_COLUMNS}
     typed = staged.select(
         "file_name",
         "line_no",
         "text",
-        (well_formed(F.col("text")) & (F.size(fields) == F.size("header"))).alias("_shape_ok"),
+        ((F.size(fields) == width) & well_formed(F.col("text"))).alias("_shape_ok"),
         *[values[c].alias(c) for c in USED_COLUMNS[1:-1]],
         values["dataPeriod"].alias("_date_text"),
         values["Amount"].alias("_amount_text"),

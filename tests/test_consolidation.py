@@ -23,6 +23,8 @@ CASES = [
     (consolidation.consolidation_run, csql.CONSOLIDATION_RUN_SQL),
     (reports.opening_balances_calendar_shift, csql.OPENING_BALANCES_CALENDAR_SHIFT_SQL),
     (reports.opening_balances_null_dimensions, csql.OPENING_BALANCES_NULL_DIMENSIONS_SQL),
+    (reports.opening_balances_year_end, csql.OPENING_BALANCES_YEAR_END_SQL),
+    (reports.consolidated_year_comparison, reports_sql.CONSOLIDATED_YEAR_COMPARISON_SQL),
     (reports.consolidated_totals, reports_sql.CONSOLIDATED_TOTALS_SQL),
     (reports.layer_totals_by_month, reports_sql.LAYER_TOTALS_BY_MONTH_SQL),
     (reports.elimination_by_account_pair, reports_sql.ELIMINATION_BY_ACCOUNT_PAIR_SQL),
@@ -40,6 +42,11 @@ def test_matches_sql(spark, small_tables, job, sql):
     assert_same_rows(job(spark, small_tables), sql, small_tables)
 
 
+def test_year_reports_on_many_postings(spark, sf_dir):
+    assert assert_same_rows(reports.opening_balances_year_end(spark, sf_dir), csql.OPENING_BALANCES_YEAR_END_SQL, sf_dir)
+    assert assert_same_rows(reports.consolidated_year_comparison(spark, sf_dir), reports_sql.CONSOLIDATED_YEAR_COMPARISON_SQL, sf_dir)
+
+
 def test_base_layer_keeps_null_dates_and_names(spark, small_tables):
     base = consolidation.ledger_base_layer(spark, small_tables)
     assert base.count() == 11

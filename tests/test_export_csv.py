@@ -2,6 +2,8 @@
 
 import csv
 
+import pytest
+
 from consoflow.schemas import EXPORT_COLUMNS, USED_COLUMNS
 from consoflow.sources.export_csv import accepted_rows, parse_export_lines, rejected_lines
 
@@ -72,3 +74,12 @@ def test_matches_csv_module(spark):
             elif c == "Amount":
                 v = None if v is None else f"{v:.4f}"
             assert v == rec[c], (key, c, v, rec[c])
+
+
+def test_lines_without_a_header_fail(spark):
+    files = _rows()
+    lines = [(name, n, bytearray(text.encode("cp1252"))) for name, texts in files.items() for n, text in enumerate(texts) if (name, n) != ("b.csv", 0)]
+    parsed = parse_export_lines(spark.createDataFrame(lines, "file_name string, line_no bigint, raw binary"))
+    for part in (accepted_rows(parsed), rejected_lines(parsed)):
+        with pytest.raises(Exception, match="without a header line: b.csv"):
+            part.collect()

@@ -1,11 +1,13 @@
 """Stored outputs: batch folding and resume end as one uninterrupted run."""
 
+import glob
 import os
+from datetime import date
 
 from pyspark.sql import functions as F
 
-from consoflow.plans.consolidation import ConsolidationInputs, run_consolidation
-from consoflow.plans.incremental import IncrementalConsolidation
+from consoflow.plans.consolidation import Consolidation, ConsolidationInputs, run_consolidation
+from consoflow.plans.incremental import IncrementalConsolidation, refresh_month, store_posting_layers, stored_month
 from tests.tables import write_tables
 
 
@@ -37,3 +39,21 @@ def test_resume_replaces_partial_output(spark, scratch):
     spark.createDataFrame([("partial",)], "value string").write.text(f"{stopped}/BP2025_1LIA05")
     os.remove(f"{stopped}/BP2025_1LIA05/_SUCCESS")
     assert _summary(run_consolidation(spark, inputs, stopped, resume=True)) == whole
+
+
+def test_refresh_replaces_one_month_and_reads_only_that(spark, sf_dir, scratch):
+    inputs = ConsolidationInputs.from_tables(spark, sf_dir)
+    store_posting_layers(Consolidation.build(inputs), scratch)
+    files = lambda: {path: os.stat(path).st_mtime_ns for path in glob.glob(f"{scratch}/*/month=*/*.parquet")}
+    before, month = files(), date(2024, 12, 1)
+    splits = {os.path.dirname(path) for path in before}
+    assert len(before) <= 2 * len(splits)
+    want = _summary(stored_month(spark, scratch, month).groupBy("layer").agg(F.count("*"), F.sum("LC_Amount")))
+    assert want
+    refresh_month(spark, inputs, scratch, month)
+    stored = stored_month(spark, scratch, month)
+    assert _summary(stored.groupBy("layer").agg(F.count("*"), F.sum("LC_Amount"))) == want
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("PartitionFilters: [isnotnull(month#") == plan.count("FileScan") == 7
+    other = lambda found: {path: at for path, at in found.items() if "month=2024-12-01" not in path}
+    assert other(files()) == other(before)
