@@ -4,7 +4,8 @@ Lines are parsed down a tree of fixed depth: by their number of tokens, then by
 their leading tokens. Tokens with digits are variable. Among the lines of one
 leaf, a token that few of them have at its place is variable too, so lines that
 differ in such fields share a template. A template's first line stays; its
-later ones in other documents are dropped.
+later ones in other documents are dropped. Lines made mostly of numbers, such as
+table rows, say something new with each value: they recur only as the same text.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ _MARKS = 1 << 24
 
 _GAP = r"[\x20\x09-\x0D]+"
 _VARIABLE = "<*>"
+#: From a token's first digit to its end.
+_WITH_DIGIT = r"[0-9][^\x20\x09-\x0D]*"
 
 
 def _tokens(line: Column) -> Column:
@@ -36,11 +39,17 @@ def _tokens(line: Column) -> Column:
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """Each line with a token: document, place, tokens, leaf of the tree and hash of the whole line."""
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    tokens = lines.select("doc_id", "at", _tokens(F.col("line")).alias("tokens")).where(F.size("tokens") > 0)
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH))
-    return tokens.select("doc_id", "at", F.size("tokens").alias("size"), leaf.alias("leaf"), F.xxhash64("tokens").alias("line"))
+    """Each line with a token: document, place, tokens, leaf of the tree and hash of the whole line.
+
+    A line with too few tokens without digits is hashed as it is, and is a leaf of its own.
+    """
+    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "text"))
+    tokens = lines.select("*", _tokens(F.col("text")).alias("tokens")).where(F.size("tokens") > 0)
+    size = F.size("tokens")
+    worded = size - F.regexp_count("text", F.lit(_WITH_DIGIT)) >= LEAST_FIXED * size
+    tokens = tokens.select("doc_id", "at", size.alias("size"), "tokens", F.when(~worded, F.xxhash64("text")).alias("exact"))
+    leaf = F.xxhash64("size", F.slice("tokens", 1, DEPTH))
+    return tokens.select("doc_id", "at", "size", F.coalesce("exact", leaf).alias("leaf"), F.coalesce("exact", F.xxhash64("tokens")).alias("line"))
 
 
 def _marked(documents: DataFrame, some: DataFrame) -> DataFrame:
@@ -92,8 +101,8 @@ def _general_templates(documents: DataFrame, alike: DataFrame) -> DataFrame:
     texts = texts.select(F.col("doc_id").alias("first_id"), F.split("text", "\n").alias("lines"), F.explode("wanted").alias("wanted"))
     tokens = texts.select("first_id", "wanted.leaf", "wanted.line", "wanted.documents", _tokens(F.get("lines", F.col("wanted.at"))).alias("tokens"))
     line = ["leaf", "line", "size", "documents", "first_id"]
-    tokens = checkpointed(tokens.select("*", F.size("tokens").alias("size"), F.transform("tokens", lambda token: F.xxhash64(token)).alias("hashes")).drop("tokens"))
-    placed = tokens.select("leaf", "line", "size", "documents", F.posexplode("hashes").alias("place", "token"))
+    tokens = checkpointed(tokens.select("*", F.size("tokens").alias("size"), F.transform("tokens", lambda token: F.when(~token.contains(_VARIABLE), F.xxhash64(token))).alias("hashes")).drop("tokens"))
+    placed = tokens.select("leaf", "line", "size", "documents", F.posexplode("hashes").alias("place", "token")).where("token is not null")
     shared = placed.groupBy("leaf", "place", "token").agg(F.sum("documents").alias("having"), F.max("size").alias("size"))
     fixed = shared.where(_recurring("having", "size")).select("leaf", "place", "token")
     parts = placed.select("leaf", "line", "place", "token").join(fixed, ["leaf", "place", "token"])

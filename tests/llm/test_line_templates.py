@@ -30,3 +30,12 @@ def test_odd_rows(spark):
     repeated = line_templates.without_repeated_lines(spark.createDataFrame([(1, FOOTER)] * 5, "doc_id long, text string"))
     assert [row.n_dropped for row in repeated.collect()] == [0] * 5
     assert run(spark, []) == {}
+
+
+def test_rows_of_numbers_recur_only_as_the_same_text(spark):
+    # Made-up table rows; only the last one is the same in all documents.
+    values = ["12.4 13.1 9.8", "7.5 2.2 8.1", "3.3 4.0 1.9"]
+    rows = [(i, f"{each}\nrate {i}5 of {i}7\n1.0 2.0 3.0", "x") for i, each in enumerate(values)]
+    got = run(spark, rows)
+    assert got[0] == (rows[0][1], 0)
+    assert [got[i] for i in (1, 2)] == [(f"{values[i]}\nrate {i}5 of {i}7", 1) for i in (1, 2)]
