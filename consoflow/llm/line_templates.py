@@ -1,11 +1,12 @@
 """Lines that recur across documents, also with other values in some places.
 
 Lines are parsed down a tree of fixed depth: by their number of tokens, then by
-their leading tokens. Tokens with digits are variable. Among the lines of one
-leaf, a token that few of them have at its place is variable too, so lines that
-differ in such fields share a template. A template's first line stays; its
-later ones in other documents are dropped. Lines made mostly of numbers, such as
-table rows, say something new with each value: they recur only as the same text.
+their leading tokens. Tokens with digits are variable. So are those tokens of a
+line that fewer documents of its leaf have at their place than have the others,
+however many these are: lines that differ in such fields share a template at any
+size of the corpus. A template's first line stays; its later ones in other
+documents are dropped. Lines made mostly of numbers, such as table rows, say
+something new with each value: they recur only as the same text.
 """
 
 from __future__ import annotations
@@ -104,10 +105,16 @@ def _general_templates(documents: DataFrame, alike: DataFrame) -> DataFrame:
     tokens = checkpointed(tokens.select("*", F.size("tokens").alias("size"), F.transform("tokens", lambda token: F.when(~token.contains(_VARIABLE), F.xxhash64(token))).alias("hashes")).drop("tokens"))
     placed = tokens.select("leaf", "line", "size", "documents", F.posexplode("hashes").alias("place", "token")).where("token is not null")
     shared = placed.groupBy("leaf", "place", "token").agg(F.sum("documents").alias("having"), F.max("size").alias("size"))
-    fixed = shared.where(_recurring("having", "size")).select("leaf", "place", "token")
-    parts = placed.select("leaf", "line", "place", "token").join(fixed, ["leaf", "place", "token"])
-    templates = parts.groupBy("leaf", "line").agg(F.expr("bit_xor(xxhash64(place, token))").alias("template"), F.count("*").alias("fixed"))
-    return tokens.select(*line).join(templates, ["leaf", "line"]).where(F.col("fixed") >= LEAST_FIXED * F.col("size"))
+    # A token that does not recur can't be fixed.
+    known = shared.where(_recurring("having", "size")).select("leaf", "place", "token", "having")
+    parts = placed.select("leaf", "line", "size", "place", "token").join(known, ["leaf", "place", "token"])
+    parts = parts.groupBy("leaf", "line", "size").agg(F.sort_array(F.collect_list(F.struct("having", F.xxhash64("place", "token").alias("part"))), asc=False).alias("parts"))
+    # The template is the share of tokens that most documents have, with those that as many have.
+    least = F.ceil(LEAST_FIXED * F.col("size")).cast("int")
+    parts = parts.where(F.size("parts") >= least).withColumn("having", F.element_at("parts", least)["having"])
+    fixed = F.filter("parts", lambda part: part["having"] >= F.col("having"))
+    templates = parts.select("leaf", "line", F.xxhash64(F.array_sort(F.transform(fixed, lambda part: part["part"]))).alias("template"))
+    return tokens.select(*line).join(templates, ["leaf", "line"])
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:

@@ -39,3 +39,11 @@ def test_rows_of_numbers_recur_only_as_the_same_text(spark):
     got = run(spark, rows)
     assert got[0] == (rows[0][1], 0)
     assert [got[i] for i in (1, 2)] == [(f"{values[i]}\nrate {i}5 of {i}7", 1) for i in (1, 2)]
+
+
+def test_fields_whose_values_recur_in_many_documents(spark):
+    # Made-up notices: each name and each city is in six documents, each pair in one.
+    names, cities = ("anna", "bruno", "carla", "david", "emma", "felix"), ("rome", "oslo", "paris", "lima", "cairo", "quito")
+    notices = [f"Last edit of page by {name} from {city} was saved by the system" for name in names for city in cities]
+    got = run(spark, [(i, f"{notice}\nown {chr(97 + i % 26) * (1 + i // 26)}", "x") for i, notice in enumerate(notices)])
+    assert [got[i][1] for i in range(36)] == [0] + [1] * 35
