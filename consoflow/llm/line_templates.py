@@ -11,7 +11,7 @@ something new with each value: they recur only as the same text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from consoflow.llm.components import checkpointed
@@ -19,7 +19,7 @@ from consoflow.sources.tables import read_table
 
 #: Leading tokens that lead to a leaf.
 DEPTH = 4
-#: Documents that make a template recurrent; two are enough for long lines, which don't recur by chance.
+#: Documents that make a template recurrent; two are enough for long lines and passages, which don't recur by chance.
 LEAST_DOCUMENTS, LONG_TOKENS = 3, 50
 #: Share of a template's tokens that must be fixed.
 LEAST_FIXED = 0.8
@@ -40,12 +40,12 @@ def _tokens(line: Column) -> Column:
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """Each line with a token: document, place, tokens, leaf of the tree and hash of the whole line.
+    """Each line: document, place, number of tokens (0 if blank), leaf of the tree and hash of the whole line.
 
     A line with too few tokens without digits is hashed as it is, and is a leaf of its own.
     """
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "text"))
-    tokens = lines.select("*", _tokens(F.col("text")).alias("tokens")).where(F.size("tokens") > 0)
+    tokens = lines.select("*", _tokens(F.col("text")).alias("tokens"))
     size = F.size("tokens")
     worded = size - F.regexp_count("text", F.lit(_WITH_DIGIT)) >= LEAST_FIXED * size
     tokens = tokens.select("doc_id", "at", size.alias("size"), "tokens", F.when(~worded, F.xxhash64("text")).alias("exact"))
@@ -71,12 +71,14 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``places``, the numbers (from 0) of the lines to drop there.
 
     A line of three or more documents (two, from 50 tokens on) stays in the one
-    with the smallest ``doc_id``. Null and blank lines are never dropped, nor
+    with the smallest ``doc_id``. So do neighbouring lines of 50 tokens together
+    that two documents have in the same order. Null and blank lines are never dropped, nor
     are those of documents without an id. Rows that share a ``doc_id`` count as
     one document.
     """
     named = documents.select("doc_id", "text").where("doc_id is not null")
-    lines = checkpointed(_lines(named))
+    parsed = checkpointed(_lines(named))
+    lines = parsed.where("size > 0")
     # Lines alike but for numbers: one row each, with the documents that have them.
     in_document = lines.groupBy("leaf", "line", "size", "doc_id").agg(F.min("at").alias("at"))
     alike = in_document.groupBy("leaf", "line", "size").agg(F.count("*").alias("documents"), F.min(F.struct("doc_id", "at")).alias("first"))
@@ -87,9 +89,33 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     narrow = alike.where(_recurring("documents", "size")).select("line", F.col("first.doc_id").alias("first_id"))
     drop = narrow.union(wide.select("line", "first_id")).groupBy("line").agg(F.min("first_id").alias("first_id"))
     found = lines.select("doc_id", "at", "line").join(drop, "line").where("doc_id <> first_id")
+    found = found.select("doc_id", "at").union(_repeated_passages(parsed, alike))
     return found.groupBy("doc_id").agg(F.collect_set("at").alias("places"))
 
 
+def _repeated_passages(parsed: DataFrame, alike: DataFrame) -> DataFrame:
+    """Lines (``doc_id``, ``at``) in passages that a document with a smaller id has too.
+
+    Each line begins and ends a shortest run of neighbours with ``LONG_TOKENS``
+    tokens; together these runs cover every longer passage. Blank lines between
+    neighbours don't count.
+    """
+    shared = parsed.where("size > 0").join(alike.where("documents > 1").select("line"), "line", "left_semi")
+    rows = shared.select("doc_id", "at", "line", "size").union(parsed.where("size = 0").select("doc_id", "at", "line", "size"))
+    document = Window.partitionBy("doc_id").orderBy("at", "line")
+    # Rows that share a doc_id can hold the same lines.
+    rows = rows.repartition("doc_id").distinct().withColumn("nth", F.col("at") - F.count_if(F.col("size") == 0).over(document)).where("size > 0")
+    rows = rows.withColumn("stretch", F.col("nth") - F.row_number().over(document)).withColumn("end", F.sum("size").over(document))
+    rows = rows.withColumn("begin", F.col("end") - F.col("size"))
+    neighbours = Window.partitionBy("doc_id", "stretch")
+    frames = neighbours.orderBy("begin").rangeBetween(0, LONG_TOKENS - 1), neighbours.orderBy("end").rangeBetween(1 - LONG_TOKENS, 0)
+    run = [F.struct(F.sum("size").over(frame).alias("size"), F.collect_list("line").over(frame).alias("lines"), F.collect_list("at").over(frame).alias("places")) for frame in frames]
+    runs = rows.select("doc_id", run[0].alias("from"), run[1].alias("to")).select("doc_id", F.explode(F.array("from", "to")).alias("run"))
+    runs = checkpointed(runs.where(F.col("run.size") >= LONG_TOKENS).select("doc_id", F.xxhash64("run.lines").alias("run"), "run.places"))
+    repeated = runs.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id <> last_id")
+    return runs.join(repeated, "run").where("doc_id <> first_id").select("doc_id", F.explode("places").alias("at"))
+
+
 def _general_templates(documents: DataFrame, alike: DataFrame) -> DataFrame:
     """Lines (``leaf``, ``line``) with the ``template`` that they share with others of their leaf."""
     # Only leaves with different lines in enough documents can hold a wider template.

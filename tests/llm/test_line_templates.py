@@ -47,3 +47,19 @@ def test_fields_whose_values_recur_in_many_documents(spark):
     notices = [f"Last edit of page by {name} from {city} was saved by the system" for name in names for city in cities]
     got = run(spark, [(i, f"{notice}\nown {chr(97 + i % 26) * (1 + i // 26)}", "x") for i, notice in enumerate(notices)])
     assert [got[i][1] for i in range(36)] == [0] + [1] * 35
+
+
+def test_passages_of_two_documents(spark):
+    words = LONG.split()
+    first, second, third = (" ".join(words[i : i + 20]) for i in (0, 20, 40))
+    rows = [
+        (1, f"one\n{first}\n{second}\n{third}\nend one", "x"),
+        (2, f"two\n{first}\n\n{second}\n{third}\nend two", "x"),
+        (3, f"{first}\nbetween\n{second}\n{third}", "x"),  # 40 tokens in a row, but lines of three documents
+        (4, "a b c\n" + " ".join(words[:30]) + "\nfour", "x"),
+        (5, " ".join(words[:30]) + "\nfive\na b c", "x"),  # 30 tokens in a row
+    ]
+    got = run(spark, rows[:2] + rows[3:])
+    assert got == {1: (rows[0][1], 0), 2: ("two\n\nend two", 3), 4: (rows[3][1], 0), 5: (rows[4][1], 0)}
+    assert run(spark, rows[:2] * 2)[2] == ("two\n\nend two", 3)
+    assert run(spark, rows[:3])[3] == ("between", 3)
