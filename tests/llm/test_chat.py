@@ -2,6 +2,7 @@ import hashlib
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from consoflow.llm import chat
 
@@ -45,3 +46,9 @@ def test_unknown_part_types_stop_the_job(spark):
     turns = spark.createDataFrame([(1, 0, "user", [("video", None, "x", 1)])], f"conv_id long, turn int, role string, parts array<{chat.PART}>")
     with pytest.raises(Exception, match="unknown part type: video"):
         chat.format_turns(turns).collect()
+
+
+def test_plain_text_goes_through_the_visitor_of_texts(spark, monkeypatch):
+    monkeypatch.setitem(chat.VISITORS, "text", lambda part, number: F.upper(part["text"]))
+    turns = spark.createDataFrame([(1, 0, "user", "made-up turn")], "conv_id long, turn int, role string, text string")
+    assert chat.format_turns(turns).first().formatted == "### user: MADE-UP TURN</turn>\n"
