@@ -14,7 +14,7 @@ block of documents:
   rule stands for, and how many tokens it expands to.
 
 Blocks come from Re-Pair: the frequent pairs of neighbouring symbols become new
-symbols, again and again. No rule spans two documents, and the lengths tell
+symbols, until none is frequent. No rule spans two documents, and the lengths tell
 which symbols hold any given range of a document's tokens.
 """
 
@@ -39,7 +39,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 
 #: Tokens after which a block closes, and how often a pair must stand in it to become a rule.
-BLOCK_TOKENS, LEAST_PAIRS, MOST_ROUNDS = 1 << 20, 64, 8
+BLOCK_TOKENS, LEAST_PAIRS = 1 << 20, 64
 
 _FILE_SCHEMA = (
     "shard int, block int, first_token long, n_tokens long, doc_ids binary, doc_known binary, "
@@ -59,17 +59,15 @@ class Grammar(NamedTuple):
 def compress(tokens: np.ndarray, end_id: int = END_ID) -> tuple[Grammar, np.ndarray]:
     """The grammar of a token sequence, and how many tokens each of its symbols stands for.
 
-    A pair that starts with ``end_id`` is never replaced, so symbols end where documents end.
+    A pair whose first symbol ends with ``end_id`` is never replaced, so symbols end where documents end.
     """
     base = int(tokens.max(initial=0)) + 1
     symbols, size = tokens.astype(np.int64), np.ones(len(tokens), np.int64)
     rules, lengths = [np.zeros((0, 2), np.int64)], [np.zeros(0, np.int64)]
-    following = base
-    for _ in range(MOST_ROUNDS):
-        if len(symbols) < 2:
-            break
+    following, closed = base, tokens == end_id
+    while len(symbols) > 1:
         pairs = symbols[:-1] << 32 | symbols[1:]
-        pairs[symbols[:-1] == end_id] = -1
+        pairs[closed[:-1]] = -1
         # A count by hash finds the places worth sorting; the exact count decides.
         slot = (pairs * 0x9E3779B97F4A7C1 >> 40) & 0x3FFFFF
         places = np.flatnonzero((np.bincount(slot, minlength=1 << 22)[slot] >= LEAST_PAIRS) & (pairs >= 0))
@@ -88,10 +86,10 @@ def compress(tokens: np.ndarray, end_id: int = END_ID) -> tuple[Grammar, np.ndar
         each = np.zeros(len(used), np.int64)
         each[which] = total
         lengths.append(each)
-        symbols[places], size[places] = following + which, total
+        symbols[places], size[places], closed[places] = following + which, total, closed[places + 1]
         keep = np.ones(len(symbols), bool)
         keep[places + 1] = False
-        symbols, size = symbols[keep], size[keep]
+        symbols, size, closed = symbols[keep], size[keep], closed[keep]
         following += len(used)
     return Grammar(base, symbols, np.concatenate(rules), np.concatenate(lengths)), size
 

@@ -39,3 +39,11 @@ def test_empty_table(spark, scratch):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as file:
         token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), f"{scratch}/none", file.read())
     assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
+
+
+def test_long_repeated_passages_become_one_symbol():
+    passage = np.random.default_rng(5).permutation(np.arange(10, 2010))
+    tokens = np.concatenate([np.append(passage, token_files.END_ID)] * 100)
+    grammar, size = token_files.compress(tokens)
+    assert size.tolist() == [2001] * 100
+    assert (token_files.expand(grammar, grammar.symbols) == tokens).all()
