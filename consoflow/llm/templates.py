@@ -3,19 +3,21 @@
 Words become template tokens: numbers, names and units turn into typed
 placeholders. Windows of template tokens are joined by hash, and the values in
 the placeholders are compared: a re-used question replaces a value by the same
-new value wherever it stands.
+new value wherever it stands. Windows of the words themselves are joined as
+well: they find word-for-word copies of short questions, and those whose capitals,
+full stops or line breaks differ, which the placeholders of names depend on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from consoflow.llm.text import LOWER, Texts, as_long, hashes, mix, texts, words
+from consoflow.llm.text import LOWER, Texts, as_long, hashes, mix, per_text, texts, words
 from consoflow.sources.tables import read_table
 
 #: Words of a window, how many of them must be plain words, and how many windows in a row make a match
@@ -59,7 +61,7 @@ def _unit_hashes() -> np.ndarray:
 def template_tokens(run: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Kind (0: a plain word) and value of each word that has letters or digits, and its text.
 
-    Signs around a word and the case of A-Z don't matter. A number has digits
+    Signs around a word and the case of A-Z don't matter for its value. A number has digits
     and no letters; a unit follows a number; a name starts with a capital,
     goes on in lower case and doesn't start a sentence or line.
     """
@@ -90,43 +92,62 @@ def template_tokens(run: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return kind, value, text_of
 
 
-def _windows(run: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, place in its text, text and placeholder values (0 at plain words) of each window with enough plain words."""
-    kind, value, text_of = template_tokens(run)
-    size = len(kind) - WINDOW + 1
-    if size < 1:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, WINDOW), np.uint64)
-    token = np.where(kind == 0, value, mix(kind))
-    window, plain = np.zeros(size, np.uint64), np.zeros(size, np.int64)
-    for i in range(WINDOW):
-        window = window * np.uint64(0x9E3779B97F4A7C15) + token[i : i + size]
-        plain += kind[i : i + size] == 0
-    at = np.flatnonzero((text_of[:size] == text_of[WINDOW - 1 :]) & (plain >= LEAST_PLAIN))
-    filled = np.where(kind == 0, np.uint64(0), value)[at[:, None] + np.arange(WINDOW)]
-    return mix(window)[at], at - np.searchsorted(text_of, text_of[at]), text_of[at], filled
+def _windows(kind: np.ndarray, value: np.ndarray, text_of: np.ndarray, short: Iterable[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first word and form of each window.
+
+    Form 0 has placeholders and enough plain words. Any other form is the
+    number of words, all as they are: ``WINDOW`` or one of ``short``.
+    """
+    token, plain = np.where(kind == 0, value, mix(kind)), np.append(0, np.cumsum(kind == 0))
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32))]
+    for form in (0, WINDOW, *short):
+        length = form or WINDOW
+        size = len(kind) - length + 1
+        if size < 1:
+            continue
+        window, each = np.full(size, form, np.uint64), value if form else token
+        for i in range(length):
+            window = window * np.uint64(0x9E3779B97F4A7C15) + each[i : i + size]
+        inside = text_of[:size] == text_of[length - 1 :]
+        if not form:
+            inside &= plain[length:] - plain[:size] >= LEAST_PLAIN
+        at = np.flatnonzero(inside)
+        found.append((mix(window[at]), at, np.full(len(at), form, np.int32)))
+    window, at, form = map(np.concatenate, zip(*found, strict=True))
+    return window, at, form
 
 
 def _bit(window: np.ndarray) -> np.ndarray:
     return (window >> np.uint64(40)).astype(np.int64) & (_FILTER_BITS - 1)
 
 
-_ROWS = "id long, at int, window long, slots array<long>"
+_ROWS = "id long, at int, window long, form int, slots array<long>"
 
 
-def _window_rows(rows: DataFrame, only: np.ndarray | None = None) -> DataFrame:
-    """Windows of ``text`` by ``id``; with ``only``, those whose bit is set in that filter."""
+def _window_rows(rows: DataFrame, only: np.ndarray | None = None, short: Iterable[int] = range(1, WINDOW)) -> DataFrame:
+    """Windows of ``text`` by ``id``, with the placeholders' values (0 at plain words) for form 0.
+
+    With ``only``, those whose bit is set in that filter; without, windows of
+    fewer than ``WINDOW`` words are whole texts.
+    """
     shared = None if only is None else rows.sparkSession.sparkContext.broadcast(only)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in texts(batch["text"]):
-                window, at, text_of, slots = _windows(run)
-                if shared is not None:
+                kind, value, text_of = template_tokens(run)
+                window, at, form = _windows(kind, value, text_of, short)
+                if shared is None:
+                    some = (form == 0) | (form == WINDOW) | (per_text(run, text_of)[text_of[at]] == form)
+                else:
                     bit = _bit(window)
                     some = (shared.value[bit >> 3] >> (bit & 7) & 1).astype(bool)
-                    window, at, text_of, slots = window[some], at[some], text_of[some], slots[some]
-                values = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * WINDOW, pa.int32()), as_long(slots.ravel()))
-                yield pa.record_batch([batch["id"].take(pa.array(text_of + run.first)), pa.array(at, pa.int32()), as_long(window), values], ["id", "at", "window", "slots"])
+                window, at, form = window[some], at[some], form[some]
+                filled = np.where(kind == 0, np.uint64(0), value)[at[form == 0][:, None] + np.arange(WINDOW)]
+                ends = np.append(0, np.cumsum(np.where(form == 0, WINDOW, 0)))
+                values = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), as_long(filled.ravel()))
+                place, text = at - np.searchsorted(text_of, text_of[at]), batch["id"].take(pa.array(text_of[at] + run.first, pa.int64()))
+                yield pa.record_batch([text, pa.array(place, pa.int32()), as_long(window), pa.array(form, pa.int32()), values], ["id", "at", "window", "form", "slots"])
 
     return rows.mapInArrow(find, _ROWS)
 
@@ -144,27 +165,34 @@ def find_questions(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A row per document, question and place: ``doc_id``, ``item_id``, ``words``
     (words in matching windows), and ``changed`` (numbers, names and units that
-    differ from the question's). Questions of fewer than eight words are not
-    looked for. Null text counts as empty; rows with a null id can't be named
-    and are left out. Repeated documents give one row.
+    differ from the question's). Questions of fewer than eight words, or with
+    too few plain words, are found where all their words stand in a row. Null
+    text counts as empty; rows with a null id can't be named and are left out.
+    Repeated documents give one row.
     """
     asked = _window_rows(benchmark.select(F.col("item_id").cast("long").alias("id"), "text").where("id is not null"))
-    asked = asked.select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots")).persist()
-    sizes = asked.groupBy("item_id").agg(F.count_distinct("item_at").alias("windows"))
-    held = _window_rows(documents.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null"), _filter(asked))
+    asked = asked.select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "window", "form", F.col("slots").alias("item_slots")).persist()
+    places = lambda forms: F.size(F.collect_set(F.when(forms, F.col("item_at"))))
+    with_values, as_is = F.col("form") == 0, F.col("form") > 0
+    sizes = asked.groupBy("item_id").agg(places(with_values).alias("windows"), places(as_is).alias("plain_windows"), F.max("form").alias("length"))
+    short = [row.form for row in asked.where(as_is & (F.col("form") < WINDOW)).select("form").distinct().collect()]
+    held = _window_rows(documents.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null"), _filter(asked), short)
     # The same distance between places marks one copy of the question.
     shift = F.col("at") - F.col("item_at")
-    pairs = held.join(asked, "window").select(F.col("id").alias("doc_id"), "item_id", shift.alias("shift"), "item_at", "slots", "item_slots")
+    pairs = held.join(asked, ["window", "form"]).select(F.col("id").alias("doc_id"), "item_id", shift.alias("shift"), "item_at", "form", "slots", "item_slots")
     copies = pairs.groupBy("doc_id", "item_id", "shift").agg(
-        F.count_distinct("item_at").alias("found"),
+        places(with_values).alias("found"),
+        places(as_is).alias("plain_found"),
         # A question has few placeholders, and so has its copy.
         F.array_distinct(F.flatten(F.collect_set(F.zip_with("item_slots", "slots", lambda was, now: F.struct(was.alias("was"), now.alias("now")))))).alias("values"),
     )
     values = F.filter("values", lambda pair: pair["was"] != 0)
     consistent = F.size(F.array_distinct(F.transform(values, lambda pair: pair["was"]))) == F.size(values)
-    enough = F.col("found") >= F.least(F.lit(LEAST_WINDOWS), "windows")
-    changed = F.size(F.filter(values, lambda pair: pair["was"] != pair["now"]))
-    return copies.join(sizes, "item_id").where(enough & consistent).select("doc_id", "item_id", (F.col("found") + WINDOW - 1).alias("words"), changed.alias("changed"))
+    by_template = (F.col("found") > 0) & (F.col("found") >= F.least(F.lit(LEAST_WINDOWS), "windows")) & consistent
+    by_words = F.col("plain_found") >= F.when(F.col("windows") == 0, F.col("plain_windows")).otherwise(F.least(F.lit(LEAST_WINDOWS), "plain_windows"))
+    changed = F.when(by_template, F.size(F.filter(values, lambda pair: pair["was"] != pair["now"]))).otherwise(0)
+    covered = F.greatest(F.when(by_template, F.col("found") + WINDOW - 1), F.when(by_words, F.col("plain_found") + F.col("length") - 1))
+    return copies.join(sizes, "item_id").where(by_template | by_words).select("doc_id", "item_id", covered.alias("words"), changed.alias("changed"))
 
 
 def without_questions(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -31,3 +31,16 @@ def test_empty_tables_and_removal(spark):
     docs = spark.createDataFrame([(1, OTHER, "a"), (2, "clean", "b"), (2, "clean", "b"), (None, OTHER, "c")], "doc_id long, text string, found_id string")
     kept = templates.without_questions(docs, spark.createDataFrame([(2, OTHER)], "item_id long, text string"))
     assert sorted((row.doc_id or 0, row.found_id) for row in kept.collect()) == [(0, "c"), (2, "b"), (2, "b")]
+
+
+def test_short_questions_word_for_word(spark):
+    # Made-up questions: one of five words, one of nine, and one made mostly of numbers.
+    benchmark = [(1, "Who wrote the green book?"), (2, "How many boxes are left on the long table?"), (3, "Add 3 4 5 6 7 8 9 10 now")]
+    documents = [
+        (1, "Quiz: so who wrote the green book? Nobody knows.", "x"),
+        (2, "3) How many boxes are left on the long table?", "x"),
+        (3, "Please add 3 4 5 6 7 8 9 10 now.", "x"),
+        (4, "Who wrote the red book? How many boxes are left on the short table? Add 3 4 5 6 7 8 9 11 now", "x"),
+        (5, "Who wrote the green", "x"), (6, "book?", "x"),
+    ]
+    assert found(spark, documents, benchmark) == [(1, 1, 0), (2, 2, 0), (3, 3, 0)]
