@@ -63,7 +63,8 @@ def template_tokens(run: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     Signs around a word and the case of A-Z don't matter for its value. A number has digits
     and no letters; a unit follows a number; a name starts with a capital,
-    goes on in lower case and doesn't start a sentence or line.
+    goes on in lower case and doesn't start a sentence or line. Case, full
+    stops and line breaks thus decide which words are names.
     """
     first, end, text_of = words(run)
     if not len(first):

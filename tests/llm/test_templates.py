@@ -44,3 +44,11 @@ def test_short_questions_word_for_word(spark):
         (5, "Who wrote the green", "x"), (6, "book?", "x"),
     ]
     assert found(spark, documents, benchmark) == [(1, 1, 0), (2, 2, 0), (3, 3, 0)]
+
+
+def test_copies_with_other_case_and_punctuation(spark):
+    # A made-up question with a name every few words, in two sentences.
+    asked = "Last summer Anna met Bruno near Rome. Then Carla drove with David to Oslo, where Emma and Felix sold the boat."
+    bare = asked.replace(".", "").replace(",", "")
+    documents = [(1, asked.lower(), "x"), (2, asked.upper(), "x"), (3, bare, "x"), (4, asked.replace(" ", "\n"), "x"), (5, bare[:40], "x")]
+    assert found(spark, documents, [(1, asked)]) == [(i, 1, 0) for i in (1, 2, 3, 4)]
