@@ -6,6 +6,7 @@ batch's byte buffer as a whole, so no Python object is made per word.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -94,12 +95,29 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+#: Bytes from which a span is hashed by itself: long words of a few repeated letters can be made to have equal sums.
+_LONG = 64
+
+
 def hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte span; equal spans have equal hashes in every task."""
     up, down = _powers(1 << max(21, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
-    return mix((sums[end] - sums[first]) * down[first] + (end - first).astype(np.uint64))
+    found = mix((sums[end] - sums[first]) * down[first] + (end - first).astype(np.uint64))
+    whole = memoryview(np.ascontiguousarray(data))
+    for i in np.flatnonzero(end - first >= _LONG).tolist():
+        found[i] = int.from_bytes(hashlib.blake2b(whole[first[i] : end[i]], digest_size=8).digest())
+    return found
+
+
+def distinct(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The number of each byte span's value, and the distinct values (strings, as the spans are whole characters)."""
+    ends = np.append(0, np.cumsum(end - first))
+    joined = np.ascontiguousarray(data[ragged(first, end - first)])
+    spans = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(joined))
+    encoded = spans.dictionary_encode()
+    return encoded.indices.to_numpy(), encoded.dictionary
 
 
 def as_long(values: np.ndarray) -> pa.Array:
