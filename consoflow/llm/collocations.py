@@ -28,8 +28,6 @@ COVERED = 80
 _FILTER_BITS = 1 << 27
 #: Parts into which the phrases of a language are dealt before the best are chosen.
 _DEALT = 64
-#: Text read at once, so that repeated windows are counted before they are sent.
-_RUN_BYTES = 8 << 20
 
 _KIND = np.zeros(256, np.uint8)  # 1: ends a word, 2: ends a piece
 _KIND[[32, 9]] = 1
@@ -47,8 +45,10 @@ def _words(run: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray,
     begins[1:] &= ~inside[:-1] | fresh[1:]
     ends[:-1] &= ~inside[1:] | fresh[1:]
     first, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    piece = (np.cumsum(kind == 2) + np.cumsum(fresh))[first]
-    return data, first, end, np.searchsorted(run.offsets, first, "right") - 1, np.append(piece[1:] == piece[:-1], False)[: len(first)]
+    text_of, piece = np.searchsorted(run.offsets, first, "right") - 1, np.searchsorted(np.flatnonzero(kind == 2), first)
+    follows = np.zeros(len(first), bool)
+    follows[:-1] = (text_of[1:] == text_of[:-1]) & (piece[1:] == piece[:-1])
+    return data, first, end, text_of, follows
 
 
 def _pairs(data: np.ndarray, first: np.ndarray, end: np.ndarray, lang: np.ndarray, follows: np.ndarray) -> np.ndarray:
@@ -73,7 +73,7 @@ def _frequent_pairs(documents: DataFrame, least: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lang, _ = _languages(batch["lang"])
-            for run in texts(batch["text"], _RUN_BYTES):
+            for run in texts(batch["text"]):
                 data, first, end, text_of, follows = _words(run)
                 pairs = _pairs(data, first, end, lang[run.first + text_of], follows)[follows]
                 found, times = np.unique(pairs, return_counts=True)
@@ -100,7 +100,7 @@ def _windows(documents: DataFrame, least: int) -> DataFrame:
             known, which = np.unique(lang, return_inverse=True)
             some = np.zeros(len(known), np.int64)
             some[which] = np.arange(len(which))
-            for run in texts(batch["text"], _RUN_BYTES):
+            for run in texts(batch["text"]):
                 data, first, end, text_of, follows = _words(run)
                 if not len(first):
                     continue

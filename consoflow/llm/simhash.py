@@ -29,7 +29,7 @@ TILE = 4096
 #: Mean bucket size from which the keys get longer.
 _FULL = 8192
 #: (probe, word) blocks compared at once, and rows gathered for one comparison.
-_BLOCKS, _ROWS = 1 << 17, 1 << 17
+_BLOCKS, _ROWS = 1 << 13, 1 << 17
 
 
 def fingerprints(column: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:

@@ -40,7 +40,7 @@ class Texts(NamedTuple):
         return len(self.offsets) - 1
 
 
-def texts(column: pa.Array | pa.ChunkedArray, most_bytes: int = 2 << 20) -> Iterator[Texts]:
+def texts(column: pa.Array | pa.ChunkedArray, most_bytes: int = 1 << 19) -> Iterator[Texts]:
     """The texts of a string column in runs of about ``most_bytes``; null counts as empty.
 
     A text longer than that forms a run of its own.
@@ -101,7 +101,7 @@ _LONG = 64
 
 def hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte span; equal spans have equal hashes in every task."""
-    up, down = _powers(1 << max(21, int(len(data)).bit_length()))
+    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
     found = mix((sums[end] - sums[first]) * down[first] + (end - first).astype(np.uint64))

@@ -23,6 +23,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -65,31 +66,38 @@ def compress(tokens: np.ndarray, end_id: int = END_ID) -> tuple[Grammar, np.ndar
     symbols, size = tokens.astype(np.int64), np.ones(len(tokens), np.int64)
     rules, lengths = [np.zeros((0, 2), np.int64)], [np.zeros(0, np.int64)]
     following, closed = base, tokens == end_id
+    # Only pairs with a new symbol, and frequent ones left where pairs overlapped, can be frequent in a later round.
+    fresh = np.ones(len(tokens), bool)
     while len(symbols) > 1:
-        pairs = symbols[:-1] << 32 | symbols[1:]
-        pairs[closed[:-1]] = -1
-        # A count by hash finds the places worth sorting; the exact count decides.
-        slot = (pairs * 0x9E3779B97F4A7C1 >> 40) & 0x3FFFFF
-        places = np.flatnonzero((np.bincount(slot, minlength=1 << 22)[slot] >= LEAST_PAIRS) & (pairs >= 0))
-        found, which, count = np.unique(pairs[places], return_inverse=True, return_counts=True)
-        often = count[which] >= LEAST_PAIRS
-        places, which = places[often], which[often]
+        places = np.flatnonzero((fresh[:-1] | fresh[1:]) & ~closed[:-1])
+        pairs = symbols[places] << 32 | symbols[places + 1]
+        encoded = pa.array(pairs).dictionary_encode()
+        which, found = encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
+        frequent = np.flatnonzero(np.bincount(which) >= LEAST_PAIRS)
+        frequent = frequent[np.argsort(found[frequent])]
+        number = np.full(len(found), -1)
+        number[frequent] = np.arange(len(frequent))
+        found, which = found[frequent], number[which]
+        places, which = places[which >= 0], which[which >= 0]
         if not len(places):
             break
         # Where chosen pairs overlap, every other one is replaced.
         begins = np.append(True, np.diff(places) > 1)
         free = (places - np.maximum.accumulate(np.where(begins, places, 0))) % 2 == 0
+        fresh[:] = False
+        fresh[places[~free]] = True
         places, which = places[free], which[free]
-        used, which = np.unique(which, return_inverse=True)
+        used = np.flatnonzero(np.bincount(which))
+        which = np.searchsorted(used, which)
         rules.append(np.stack([found[used] >> 32, found[used] & 0xFFFFFFFF], axis=1))
         total = size[places] + size[places + 1]
         each = np.zeros(len(used), np.int64)
         each[which] = total
         lengths.append(each)
-        symbols[places], size[places], closed[places] = following + which, total, closed[places + 1]
+        symbols[places], size[places], closed[places], fresh[places] = following + which, total, closed[places + 1], True
         keep = np.ones(len(symbols), bool)
         keep[places + 1] = False
-        symbols, size, closed = symbols[keep], size[keep], closed[keep]
+        symbols, size, closed, fresh = symbols[keep], size[keep], closed[keep], fresh[keep]
         following += len(used)
     return Grammar(base, symbols, np.concatenate(rules), np.concatenate(lengths)), size
 
@@ -145,7 +153,7 @@ def _piece_ids(tokenizer_json: str) -> PieceIds:
     def encode(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         ids = [each.ids for each in tokenizer.encode_batch_fast([piece.decode() for piece in pieces], add_special_tokens=False)]
         length = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((token for each in ids for token in each), np.int32, int(length.sum())), length
+        return np.fromiter(chain.from_iterable(ids), np.int32, int(length.sum())), length
 
     return PieceIds(encode)
 

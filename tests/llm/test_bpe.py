@@ -44,3 +44,16 @@ def test_ids_match_the_library_and_decode(spark, ranks):
         assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(row.text or "")
         assert bytes(row.decoded) == (row.text or "").encode()
     assert bpe.encode_documents(table.limit(0), ranks).count() == 0
+
+
+def test_long_words_of_two_letters_keep_their_own_ids(ranks):
+    """Two words in which the second half is the first with its letters swapped have sums that are easily equal."""
+    word = "a"
+    while len(word) < 2048:
+        word += word.translate({97: 98, 98: 97})
+    words = [word, word.translate({97: 98, 98: 97})]
+    own = bpe.codec(ranks)
+    encoding = tiktoken.Encoding("own", pat_str=pieces.PATTERN, mergeable_ranks=own.ranks, special_tokens={})
+    (run,) = texts(pa.array(words))
+    ids, ends = own.pieces.encode(run)
+    assert [each.tolist() for each in np.split(ids, ends[:-1])] == [encoding.encode_ordinary(each) for each in words]
