@@ -15,6 +15,8 @@ A posting matching k flag rows yields k rows; postings with no usable flag
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ from consoflow.schemas import AMOUNT_TYPE, EXPORT_COLUMNS, LAYER_COLUMNS, POSTIN
 # Column of a weighted layer: how many copies of the row the layer holds.
 COPIES = "copies"
 
+# Most copies of a row made from one index array.
+_STEP = 1 << 20
+
 
 def filter_from_period(df: DataFrame, cutoff, date_col: str = "dataPeriod") -> DataFrame:
     """Remove rows dated before ``cutoff``; null dates are kept.
@@ -85,16 +90,21 @@ def _layer_struct(overrides: dict[str, Column], keep: tuple[str, ...]) -> Column
     return F.struct(*[overrides.get(c, F.col(c)).alias(c) for c in cols])
 
 
-def _replicate(df: DataFrame, times: Column, rows: list[Column]) -> DataFrame:
-    """Emit ``rows`` (structs of one row) ``times`` times each.
+def _repeated(df: DataFrame, times: Column) -> DataFrame:
+    """Every row ``times`` times, out of an exploded index.
 
-    The copies come from an exploded index, and each copy's rows are built
-    from the source row one at a time, so a posting matched by many flag
-    rows (null keys match every null key) never holds all its copies in
-    memory at once.
+    The index is made in steps of ``_STEP`` copies: a posting matched by many
+    flag rows (null keys match every null key) never holds all its copies,
+    or an index of all of them, in memory at once.
     """
-    copies = df.select("*", F.explode(F.sequence(F.lit(1), times)).alias("_copy"))
-    return copies.select(F.inline(F.array(*rows)))
+    steps = df.select("*", times.cast("bigint").alias("_times")).select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("_times") - 1) / _STEP))).alias("_step"))
+    left = F.least(F.lit(_STEP), F.col("_times") - F.col("_step") * _STEP)
+    return steps.select("*", F.explode(F.sequence(F.lit(1), left)).alias("_copy")).drop("_times", "_step", "_copy")
+
+
+def _replicate(df: DataFrame, times: Column, rows: list[Column]) -> DataFrame:
+    """Emit ``rows`` (structs of one row) ``times`` times each."""
+    return _repeated(df, times).select(F.inline(F.array(*rows)))
 
 
 def _weighted(df: DataFrame, times: Column, rows: list[Column]) -> DataFrame:
@@ -169,15 +179,70 @@ def eliminate_intercompany(
     return _generate(rows, times, elimination_legs(layer, config, keep), weighted)
 
 
+@dataclass(frozen=True)
+class LayerRow:
+    """A row that a posting adds to a layer: how often, and what changes in it."""
+
+    times: Column
+    layer: str | None = None  # audit layer; None keeps the posting's own
+    negated: bool = False
+    offset: bool = False  # on the offset account, with the offset partner
+    label: str | None = None
+
+
+def elimination_rows(layer: str, times: Column, label: str | None = None) -> list[LayerRow]:
+    """Both legs of an intercompany elimination (see :func:`elimination_legs`)."""
+    return [LayerRow(times, layer, negated=True, label=label), LayerRow(times, layer, offset=True, label=label)]
+
+
+def layer_rows(
+    annotated: DataFrame,
+    rows: list[LayerRow],
+    config: ConsolidationConfig = DEFAULT_CONFIG,
+    keep: tuple[str, ...] = (),
+    weighted: bool = False,
+    label: str | None = None,
+) -> DataFrame:
+    """The rows of several layers out of one pass over the postings.
+
+    Only how the generated rows differ is exploded; their columns follow from
+    the posting. With ``weighted`` each row appears once, with its number of
+    copies in ``copies``. ``label`` names a column for the rows' labels.
+    """
+    differences = F.array(
+        *[
+            F.struct(
+                row.times.cast("bigint").alias(COPIES), F.lit(row.layer).cast("string").alias("_layer"), F.lit(row.negated).alias("_negated"),
+                F.lit(row.offset).alias("_offset"), F.lit(row.label).cast("string").alias("_label"),
+            )
+            for row in rows
+        ]
+    )
+    found = annotated.select("*", F.inline(differences)).where(F.col(COPIES) > 0)
+    if not weighted:
+        found = _repeated(found, F.col(COPIES))
+    offset = offset_account("FlowAccount", config.offset_account_no_flow, config.offset_account_with_flow)
+    on_offset = lambda name, value: F.when(F.col("_offset"), value).otherwise(F.col(name))
+    changed = {name: on_offset(name, offset) for name in ("AccountCode", "codeAcc", "AccountName")}
+    changed["Partner"] = on_offset("Partner", F.lit(config.offset_partner))
+    changed["LC_Amount"] = F.when(F.col("_negated"), reverse_amount()).otherwise(F.col("LC_Amount"))
+    changed["D_AU"] = F.coalesce("_layer", "D_AU")
+    return found.select(
+        *([F.col("_label").alias(label)] if label else []), *([COPIES] if weighted else []), *keep,
+        *[changed.get(c, F.col(c)).alias(c) for c in LAYER_COLUMNS],
+    )
+
+
 def annotated_base(
     export: DataFrame,
     layer: str,
     lookups: FlagLookups,
     config: ConsolidationConfig = DEFAULT_CONFIG,
     keep: tuple[str, ...] = (),
+    required=EXPORT_COLUMNS,
 ) -> DataFrame:
     """Base layer with its entity and partner flag counts attached."""
-    return annotate_flags(prepare_ledger(export, layer, config, keep), lookups)
+    return annotate_flags(prepare_ledger(export, layer, config, keep, required), lookups)
 
 
 def layer_only(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

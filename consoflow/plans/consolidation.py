@@ -40,16 +40,19 @@ from consoflow.config import DEFAULT_CONFIG, ConsolidationConfig
 from consoflow.functions import exact_total
 from consoflow.operators.layers import (
     COPIES,
+    LayerRow,
     annotated_base,
     eliminate_intercompany,
+    elimination_rows,
     keep_consolidated,
     layer_only,
+    layer_rows,
     prepare_ledger,
     reverse_unconsolidated,
 )
 from consoflow.operators.lookups import FlagLookups
-from consoflow.operators.rollforward import carry_forward_filter, opening_balances, union_layers
-from consoflow.schemas import LAYER_COLUMNS, LAYER_SCHEMA, OPENING_SCHEMA, TOTAL_TYPE
+from consoflow.operators.rollforward import carry_forward_filter, opening_balances
+from consoflow.schemas import EXPORT_COLUMNS, LAYER_COLUMNS, LAYER_SCHEMA, OPENING_SCHEMA, TOTAL_TYPE
 from consoflow.sources.files import is_complete_output
 from consoflow.sources.layer_csv import read_layer_csv, write_layer_csv
 from consoflow.sources.tables import new_run_dir, read_table
@@ -90,15 +93,23 @@ class Consolidation:
     ledger: DataFrame  # ledger base layer + scope_out, scope_in, eliminate
     journal: DataFrame  # journal base layer + the same counts
     config: ConsolidationConfig = DEFAULT_CONFIG
+    keep: tuple[str, ...] = ()  # further export columns that the consolidated rows carry
 
     @classmethod
-    def build(cls, inputs: ConsolidationInputs, config: ConsolidationConfig = DEFAULT_CONFIG) -> "Consolidation":
+    def build(
+        cls,
+        inputs: ConsolidationInputs,
+        config: ConsolidationConfig = DEFAULT_CONFIG,
+        keep: tuple[str, ...] = (),
+        required=EXPORT_COLUMNS,
+    ) -> "Consolidation":
         lookups = FlagLookups.from_sheets(inputs.entity_flags, inputs.partner_flags, config)
         codes = config.layers
         return cls(
-            ledger=annotated_base(inputs.ledger, codes.ledger_base, lookups, config),
-            journal=annotated_base(inputs.journal, codes.journal_base, lookups, config),
+            ledger=annotated_base(inputs.ledger, codes.ledger_base, lookups, config, keep, required),
+            journal=annotated_base(inputs.journal, codes.journal_base, lookups, config, keep, required),
             config=config,
+            keep=keep,
         )
 
     def staged(self, spark: SparkSession, stage_dir: str, reuse: bool = False) -> "Consolidation":
@@ -113,7 +124,7 @@ class Consolidation:
 
     # --- the seven posting layers -------------------------------------
     # With ``weighted`` a layer holds each generated row once, with its
-    # number of copies in ``copies`` (see ``weighted_layers``).
+    # number of copies in ``copies`` (see ``consolidated_rows``).
     def ledger_base(self, weighted: bool = False) -> DataFrame:
         return _once(layer_only(self.ledger), weighted)
 
@@ -153,37 +164,27 @@ class Consolidation:
             c.journal_elimination: self.journal_elimination(),
         }
 
-    def consolidated_layers(self, carry_only: bool = False) -> list[DataFrame]:
-        """The five layers that make up the consolidated result.
+    def consolidated_rows(self, carry_only: bool = False, weighted: bool = False) -> DataFrame:
+        """The rows of the five consolidated layers; each export is read once.
+
+        With ``weighted`` each generated row appears once, with its number of
+        ``copies``: repeated flag keys make a layer hold identical rows, and
+        totals and counts then cost as much as the input, not the output.
 
         With ``carry_only`` the annotated bases are filtered to rows that roll
         forward before the layers are generated: every generated row keeps
         its source's flow and date, so this equals filtering afterwards.
         """
         ledger, journal = self._sources(carry_only)
-        return [
-            self.ledger_in_scope(ledger),
-            self.ledger_elimination(ledger),
-            self.journal_base(journal),
-            self.journal_reversal(journal),
-            self.journal_elimination(journal),
-        ]
-
-    def weighted_layers(self, carry_only: bool = False) -> list[DataFrame]:
-        """The five consolidated layers, each generated row once with ``copies``.
-
-        Repeated flag keys make a layer hold identical copies of a row; this
-        form holds it once with the number of copies, so totals and counts
-        cost as much as the input, not the output.
-        """
-        ledger, journal = self._sources(carry_only)
-        return [
-            self.ledger_in_scope(ledger, weighted=True),
-            self.ledger_elimination(ledger, weighted=True),
-            self.journal_base(journal, weighted=True),
-            self.journal_reversal(journal, weighted=True),
-            self.journal_elimination(journal, weighted=True),
+        c = self.config.layers
+        out, kept, eliminate = F.col("scope_out"), F.col("scope_in"), F.col("eliminate")
+        from_ledger = [LayerRow(kept), *elimination_rows(c.ledger_elimination, kept * eliminate)]
+        from_journal = [
+            LayerRow(F.lit(1)), LayerRow(out, c.journal_reversal, negated=True), *elimination_rows(c.journal_elimination, eliminate)
         ]
+        return layer_rows(ledger, from_ledger, self.config, self.keep, weighted).unionByName(
+            layer_rows(journal, from_journal, self.config, self.keep, weighted)
+        )
 
     def _sources(self, carry_only: bool) -> tuple[DataFrame, DataFrame]:
         if not carry_only:
@@ -191,11 +192,11 @@ class Consolidation:
         return carry_forward_filter(self.ledger, self.config), carry_forward_filter(self.journal, self.config)
 
     def carry_forward_base(self) -> DataFrame:
-        return union_layers(*self.consolidated_layers(carry_only=True)).select(*LAYER_COLUMNS)
+        return self.consolidated_rows(carry_only=True).select(*LAYER_COLUMNS)
 
     def weighted_carry_forward_base(self) -> DataFrame:
         """The carry-forward base, each row once with its number of ``copies``."""
-        return union_layers(*self.weighted_layers(carry_only=True)).select(COPIES, *LAYER_COLUMNS)
+        return self.consolidated_rows(carry_only=True, weighted=True).select(COPIES, *LAYER_COLUMNS)
 
     def opening_balances(self, **kwargs) -> DataFrame:
         """Opening balances, summed from the weighted carry-forward base."""
@@ -242,6 +243,7 @@ def run_consolidation(
     config: ConsolidationConfig = DEFAULT_CONFIG,
     resume: bool = False,
     stage: bool = True,
+    required=EXPORT_COLUMNS,
 ) -> DataFrame:
     """Write the nine outputs under ``output_dir`` and return their sizes and totals.
 
@@ -250,7 +252,7 @@ def run_consolidation(
     committed are kept and the missing or partly written ones are redone,
     so a restarted run ends exactly as an uninterrupted one.
     """
-    cons = Consolidation.build(inputs, config)
+    cons = Consolidation.build(inputs, config, required=required)
     if stage:
         cons = cons.staged(spark, f"{output_dir}/_staging", reuse=resume)
 

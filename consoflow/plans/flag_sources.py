@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from consoflow.config import DEFAULT_CONFIG, ConsolidationConfig
-from consoflow.functions import exact_total
 from consoflow.operators.scope import build_entity_flags, build_partner_flags
 from consoflow.plans.consolidation import Consolidation, ConsolidationInputs, run_consolidation
 from consoflow.plans.flags import entity_flag_resolve, entity_master_header, partner_flag_build
-from consoflow.plans.reports import consolidated_totals
+from consoflow.plans.reports import consolidated_entity_totals
 from consoflow.plans.workbooks import scan_data_reports, workbook_files
 from consoflow.sources.tables import new_run_dir, read_table
 from consoflow.sources.workbooks import entity_flag_sheet, partner_flag_sheet
@@ -97,18 +96,14 @@ def flags_from_report_workbooks(spark, tables_dir, config: ConsolidationConfig =
     )
 
 
-def _entity_month_totals(totals: DataFrame, out: str) -> DataFrame:
-    return totals.groupBy("dataPeriod", "LevelName").agg(exact_total("total").alias(out), F.max(F.lit(True)).alias("present"))
-
-
 def flag_source_impact(spark, tables_dir, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per month and entity, consolidated totals under sheet flags and under built flags, where they differ."""
     run = new_run_dir(spark, "flag_source_impact")
-    sheet = consolidated_totals(spark, tables_dir, config)
-    built_cons = Consolidation.build(inputs_with_built_flags(spark, tables_dir, f"{run}/_flags", config), config)
-    built = consolidated_totals(spark, tables_dir, config, cons=built_cons)
-    a = _entity_month_totals(sheet, "sheet_total").alias("a")
-    b = _entity_month_totals(built, "built_total").alias("b")
+    sources = {"sheet_total": ConsolidationInputs.from_tables(spark, tables_dir), "built_total": inputs_with_built_flags(spark, tables_dir, f"{run}/_flags", config)}
+    a, b = (
+        consolidated_entity_totals(Consolidation.build(inputs, config)).withColumnRenamed("total", out).withColumn("present", F.lit(True)).alias(name)
+        for name, (out, inputs) in zip("ab", sources.items(), strict=True)
+    )
     on = F.col("a.dataPeriod").eqNullSafe(F.col("b.dataPeriod")) & F.col("a.LevelName").eqNullSafe(F.col("b.LevelName"))
     zero = F.lit(0).cast("decimal(38,4)")
     joined = a.join(b, on, "full_outer").select(

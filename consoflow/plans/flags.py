@@ -157,7 +157,7 @@ def partner_flag_differences(spark, tables_dir, config: ConsolidationConfig = DE
 
 
 # Period keys end in '_yyyy_MM'; the text before that suffix is the entity or code.
-_KEY_PATTERN = r"^(.*)_([0-9]{4})_([0-9]{2})$"
+_KEY_PATTERN = r"(?s)^(.*)_([0-9]{4})_([0-9]{2})$"
 
 
 def split_period_key(key_col: str, id_as: str) -> list:

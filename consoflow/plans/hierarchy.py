@@ -18,8 +18,9 @@ from consoflow.config import DEFAULT_CONFIG, ConsolidationConfig
 from consoflow.functions import exact_total
 from consoflow.operators.lookups import bounded_broadcast
 from consoflow.operators.scope import master_entities
+from consoflow.plans.consolidation import Consolidation, ConsolidationInputs
 from consoflow.plans.flags import entity_master_header
-from consoflow.plans.reports import consolidated_totals
+from consoflow.plans.reports import consolidated_entity_totals
 from consoflow.sources.tables import new_run_dir
 
 
@@ -75,20 +76,20 @@ def entity_ancestry(spark, tables_dir, config: ConsolidationConfig = DEFAULT_CON
 def rollup(totals: DataFrame, chains: DataFrame, broadcast_row_limit: int = 2_000_000) -> DataFrame:
     """Totals per month and tree node including all descendants.
 
-    ``totals`` has dataPeriod, LevelName and total; rows of entities outside
-    the tree are left out. Each row is credited to its entity and every
-    ancestor, so one join with the (small) chain table and one aggregation
-    do the roll-up; the monthly totals are pre-aggregated before the join.
+    ``totals`` has one row per dataPeriod and LevelName with its total; rows of
+    entities outside the tree are left out. Each row is credited to its entity
+    and every ancestor, so one join with the (small) chain table and one
+    aggregation do the roll-up.
     """
     links = bounded_broadcast(chains.select(F.col("entity").alias("LevelName"), F.col("ancestor").alias("node")), broadcast_row_limit)
-    per_entity = totals.groupBy("dataPeriod", "LevelName").agg(exact_total("total").alias("total"))
-    credited = per_entity.join(links, "LevelName")
+    credited = totals.join(links, "LevelName")
     return credited.groupBy("dataPeriod", "node").agg(
-        F.count_distinct("LevelName").cast("bigint").alias("entities"), exact_total("total").alias("total")
+        F.count("*").alias("entities"), exact_total("total").alias("total")
     )
 
 
 def entity_hierarchy_rollup(spark, tables_dir, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Consolidated monthly totals rolled up the entity tree: each node with all its descendants."""
     chains = entity_ancestry(spark, tables_dir, config)
-    return rollup(consolidated_totals(spark, tables_dir, config), chains, config.broadcast_row_limit)
+    totals = consolidated_entity_totals(Consolidation.build(ConsolidationInputs.from_tables(spark, tables_dir), config))
+    return rollup(totals, chains, config.broadcast_row_limit)

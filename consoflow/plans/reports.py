@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from consoflow.config import DEFAULT_CONFIG, ConsolidationConfig
 from consoflow.functions import exact_total, offset_account
-from consoflow.operators.layers import COPIES
+from consoflow.operators.layers import COPIES, LayerRow, elimination_rows, layer_rows
 from consoflow.operators.lookups import bounded_broadcast
 from consoflow.operators.rollforward import carry_forward_filter, opening_balances, union_layers
 from consoflow.operators.scope import master_entities
@@ -174,12 +174,17 @@ def input_schema_check(spark, tables_dir, required=EXPORT_COLUMNS) -> DataFrame:
 def consolidated_totals(spark, tables_dir, config: ConsolidationConfig = DEFAULT_CONFIG, cons: Consolidation | None = None):
     """Consolidated trial balance: the five consolidated layers per month, entity, account and partner."""
     cons = cons or _consolidation(spark, tables_dir, config)
-    rows = union_layers(*cons.weighted_layers())
+    rows = cons.consolidated_rows(weighted=True)
     return rows.groupBy("dataPeriod", "LevelName", "AccountCode", "Partner").agg(
         F.sum(COPIES).cast("bigint").alias("rows"), _weighted_total(F.col(COPIES)).alias("total")
     )
 
 
+def consolidated_entity_totals(cons: Consolidation) -> DataFrame:
+    """Consolidated total per month and entity, summed straight from the layers' rows."""
+    return cons.consolidated_rows(weighted=True).groupBy("dataPeriod", "LevelName").agg(_weighted_total(F.col(COPIES)).alias("total"))
+
+
 def dropped_rows_audit(spark, tables_dir, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows and amounts removed by the cutoff and by the entity exclusion."""
     parts = []
@@ -368,11 +373,20 @@ def labelled_layers(cons: Consolidation, weighted: bool = False) -> DataFrame:
 
     With ``weighted`` each generated row appears once with its ``copies``.
     """
-    parts = [
-        getattr(cons, method)(weighted=weighted).select(F.lit(label).alias("layer"), "*")
-        for label, method in LAYER_QUERY_NAMES
+    c = cons.config.layers
+    out, kept, eliminate = F.col("scope_out"), F.col("scope_in"), F.col("eliminate")
+    names = [label for label, _ in LAYER_QUERY_NAMES]
+    from_ledger = [
+        LayerRow(F.lit(1), label=names[0]), LayerRow(out, c.ledger_reversal, negated=True, label=names[1]), LayerRow(kept, label=names[2]),
+        *elimination_rows(c.ledger_elimination, kept * eliminate, names[3]),
     ]
-    return union_layers(*parts)
+    from_journal = [
+        LayerRow(F.lit(1), label=names[4]), LayerRow(out, c.journal_reversal, negated=True, label=names[5]),
+        *elimination_rows(c.journal_elimination, eliminate, names[6]),
+    ]
+    return layer_rows(cons.ledger, from_ledger, cons.config, weighted=weighted, label="layer").unionByName(
+        layer_rows(cons.journal, from_journal, cons.config, weighted=weighted, label="layer")
+    )
 
 
 def layer_totals_by_month(spark, tables_dir, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -414,7 +428,7 @@ def consolidated_year_comparison(spark, tables_dir, config: ConsolidationConfig
     earlier are compared. An account used in one of the two months only has a
     total of 0 in the other.
     """
-    rows = union_layers(*_consolidation(spark, tables_dir, config).weighted_layers()).where(F.col("dataPeriod").isNotNull())
+    rows = _consolidation(spark, tables_dir, config).consolidated_rows(weighted=True).where(F.col("dataPeriod").isNotNull())
     keys = ("month", "LevelName", "codeAcc")
     sums = rows.groupBy(F.trunc("dataPeriod", "month").alias("month"), "LevelName", "codeAcc").agg(_weighted_total(F.col(COPIES)).alias("sum"))
     path = new_run_dir(spark, "consolidated_year_comparison")  # stored, so that the postings are read once

@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from consoflow.operators import layers
+from consoflow.operators.rollforward import union_layers
 from consoflow.plans import consolidation
 from consoflow.plans import consolidation_sql as csql
 from consoflow.plans import reports, reports_sql
@@ -103,12 +105,21 @@ def test_result_does_not_depend_on_partitioning(spark, small_tables):
     assert a == b
 
 
-def test_weighted_layers_expand_to_the_generated_layers(spark, small_tables):
+def test_one_pass_gives_the_rows_of_the_single_layers(spark, small_tables):
     cons = consolidation.Consolidation.build(consolidation.ConsolidationInputs.from_tables(spark, small_tables))
-    most = 0
-    for weighted, generated in zip(cons.weighted_layers(), cons.consolidated_layers()):
-        most = max(most, weighted.agg(F.max("copies")).first()[0] or 0)
-        copies = F.array_repeat(F.struct(*LAYER_COLUMNS), F.col("copies").cast("int"))
-        expanded = weighted.select(F.explode(copies).alias("r")).select("r.*")
-        assert normalized(map(tuple, expanded.collect())) == normalized(map(tuple, generated.collect()))
-    assert most > 1
+    single = union_layers(cons.ledger_in_scope(), cons.ledger_elimination(), cons.journal_base(), cons.journal_reversal(), cons.journal_elimination())
+    generated = normalized(map(tuple, cons.consolidated_rows().collect()))
+    assert generated == normalized(map(tuple, single.select(*LAYER_COLUMNS).collect()))
+    weighted = cons.consolidated_rows(weighted=True)
+    assert weighted.agg(F.max("copies")).first()[0] > 1
+    copies = F.array_repeat(F.struct(*LAYER_COLUMNS), F.col("copies").cast("int"))
+    assert normalized(map(tuple, weighted.select(F.explode(copies).alias("r")).select("r.*").collect())) == generated
+    labelled = reports.labelled_layers(cons)
+    for name, method in reports.LAYER_QUERY_NAMES:
+        assert normalized(map(tuple, labelled.where(F.col("layer") == name).drop("layer").collect())) == normalized(map(tuple, getattr(cons, method)().collect()))
+
+
+def test_copies_are_made_in_steps(spark, monkeypatch):
+    monkeypatch.setattr(layers, "_STEP", 3)
+    rows = spark.createDataFrame([(1, 1), (2, 3), (3, 4), (4, 20)], "id int, times int")
+    assert {row.id: row["count"] for row in layers._repeated(rows, F.col("times")).groupBy("id").count().collect()} == {1: 1, 2: 3, 3: 4, 4: 20}

@@ -1,5 +1,10 @@
 """Physical plan of the roll-forward: built-in expressions, one shuffle of postings, filters at the scan."""
 
+import re
+
+import pytest
+
+from consoflow.plans import reports
 from consoflow.plans.consolidation import Consolidation, ConsolidationInputs
 
 
@@ -29,3 +34,9 @@ def test_layer_plan_has_no_shuffle_of_postings(spark, sf_dir):
     plan = _plan(cons.ledger_elimination())
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert all("Period_Level#" in s or "Period_Partner#" in s for s in shuffles), shuffles
+
+
+@pytest.mark.parametrize("job", [Consolidation.opening_balances, lambda cons: cons.consolidated_rows(weighted=True), reports.labelled_layers])
+def test_each_export_is_read_once(spark, sf_dir, job):
+    plan = _plan(job(Consolidation.build(ConsolidationInputs.from_tables(spark, sf_dir))))
+    assert [len(re.findall(f"FileScan parquet.*{table}.parquet", plan)) for table in ("ledger_postings", "journal_entries")] == [1, 1]
