@@ -125,7 +125,8 @@ def _windows(documents: DataFrame, least: int) -> DataFrame:
 def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """``lang``, ``words`` and ``f`` of all phrases of one to four words found ``least`` times, and of no words: all there are."""
     rows = documents.select("text", F.col("lang").cast("string").alias("lang"))
-    sums = _windows(rows, least).rollup("lang", *_WINDOW).agg(F.sum("n").alias("f"), F.grouping_id().alias("summed"))
+    windows = _windows(rows, least).groupBy("lang", *_WINDOW).agg(F.sum("n").alias("n"))
+    sums = windows.rollup("lang", *_WINDOW).agg(F.sum("n").alias("f"), F.grouping_id().alias("summed"))
     size = LONGEST - F.length(F.regexp_replace(F.bin("summed"), "0", ""))
     words = F.slice(F.array(*_WINDOW), F.lit(1), F.greatest(size, F.lit(0)))
     # A null inside the columns of a group is where its windows end: they count for the shorter phrases.
