@@ -3,8 +3,8 @@
 Every word of a text starts one window of the longest phrase length, filled with
 null where its piece of the text ends. Only these windows are counted. ROLLUP over
 their columns sums them into the counts of all shorter phrases, of single words
-and of all words. Before that, windows are cut where two neighbours are too rare
-together to be part of any phrase wanted.
+and of all words. Before that, windows are cut where a word, or two neighbours
+together, are too rare to be part of any phrase wanted.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ LONGEST, LEAST_COUNT, MOST_PHRASES = 4, 30, 2000
 #: Share of a phrase's occurrences (in percent) inside one longer phrase from which it is dropped.
 COVERED = 80
 
-#: Bits of the filter of frequent pairs: 16 MB for any corpus; beyond it, more windows are counted than need be.
+#: Bits of the filter of frequent words and pairs: 16 MB for any corpus; beyond it, more windows are counted than need be.
 _FILTER_BITS = 1 << 27
 #: Parts into which the phrases of a language are dealt before the best are chosen.
 _DEALT = 64
@@ -51,10 +51,15 @@ def _words(run: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray,
     return data, first, end, text_of, follows
 
 
-def _pairs(data: np.ndarray, first: np.ndarray, end: np.ndarray, lang: np.ndarray, follows: np.ndarray) -> np.ndarray:
-    """A hash of each word with the next one of its piece and the language; the last word has no pair to speak of."""
-    word = hashes(data, first, end)
-    return mix(word * np.uint64(0x9E3779B97F4A7C15) + np.append(word[1:], np.uint64(0)) + lang)
+def _hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray, lang: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word in its language, and of the word with the next one."""
+    word = mix(hashes(data, first, end) + lang)
+    return word, mix(word * np.uint64(0x9E3779B97F4A7C15) + np.append(word[1:], np.uint64(0))[: len(word)])
+
+
+def _is_set(bits: np.ndarray, hashed: np.ndarray) -> np.ndarray:
+    slot = (hashed >> np.uint64(64 - _FILTER_BITS.bit_length() + 1)).astype(np.int64)
+    return (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def _languages(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -64,23 +69,28 @@ def _languages(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return hashes(run.data, run.offsets[:-1], run.offsets[1:]), names
 
 
-def _frequent_pairs(documents: DataFrame, least: int) -> np.ndarray:
-    """A bit for the hash of each pair of neighbours that stands ``least`` times in a language.
+def _frequent(documents: DataFrame, least: int, words: np.ndarray | None = None) -> np.ndarray:
+    """A bit for the hash of each word that stands ``least`` times in a language, or, given those, of each pair of neighbours.
 
-    Equal hashes only set more bits, so no such pair is missed.
+    Equal hashes only set more bits, so nothing frequent is missed.
     """
+    shared = None if words is None else documents.sparkSession.sparkContext.broadcast(words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lang, _ = _languages(batch["lang"])
             for run in texts(batch["text"]):
                 data, first, end, text_of, follows = _words(run)
-                pairs = _pairs(data, first, end, lang[run.first + text_of], follows)[follows]
-                found, times = np.unique(pairs, return_counts=True)
-                yield pa.record_batch([as_long(found), pa.array(times)], ["pair", "n"])
-
-    often = documents.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    slot = F.shiftrightunsigned("pair", 64 - _FILTER_BITS.bit_length() + 1)
+                hashed, pairs = _hashes(data, first, end, lang[run.first + text_of])
+                if shared is not None:
+                    known = _is_set(shared.value, hashed)
+                    follows[:-1] &= known[:-1] & known[1:]
+                    hashed = pairs[follows]
+                found, times = np.unique(hashed, return_counts=True)
+                yield pa.record_batch([as_long(found), pa.array(times)], ["hashed", "n"])
+
+    often = documents.mapInArrow(count, "hashed long, n long").groupBy("hashed").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    slot = F.shiftrightunsigned("hashed", 64 - _FILTER_BITS.bit_length() + 1)
     bits = often.select((F.bitmap_bucket_number(slot + 1) - 1).alias("bucket"), F.bitmap_bit_position(slot + 1).alias("bit"))
     parts = bits.groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
     filled = np.zeros(_FILTER_BITS // 8, np.uint8).reshape(-1, 4096)
@@ -90,9 +100,12 @@ def _frequent_pairs(documents: DataFrame, least: int) -> np.ndarray:
 
 
 def _windows(documents: DataFrame, least: int) -> DataFrame:
-    """Counted windows: ``lang``, ``w1`` to ``w4`` (null from where the phrase ends) and ``n``."""
-    shared = documents.sparkSession.sparkContext.broadcast(_frequent_pairs(documents, least))
-    shift = np.uint64(64 - _FILTER_BITS.bit_length() + 1)
+    """Counted windows: ``lang``, ``w1`` to ``w4`` (null from where the phrase ends) and ``n``.
+
+    Words that are too rare by themselves start windows of nulls.
+    """
+    words = _frequent(documents, least)
+    shared = documents.sparkSession.sparkContext.broadcast(words | _frequent(documents, least, words))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,13 +117,13 @@ def _windows(documents: DataFrame, least: int) -> DataFrame:
                 data, first, end, text_of, follows = _words(run)
                 if not len(first):
                     continue
-                slot = (_pairs(data, first, end, lang[run.first + text_of], follows) >> shift).astype(np.int64)
-                goes_on = follows & (shared.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+                hashed, pairs = _hashes(data, first, end, lang[run.first + text_of])
+                goes_on, reaches = follows & _is_set(shared.value, pairs), _is_set(shared.value, hashed)
                 word, values = distinct(data, first, end)
-                columns, reaches = [which[run.first + text_of].astype(np.int32), word], np.ones(len(word), bool)
+                columns = [which[run.first + text_of].astype(np.int32), np.where(reaches, word, -1)]
                 for lead in range(1, LONGEST):
-                    reaches = reaches & np.append(goes_on[lead - 1 :], np.zeros(lead - 1, bool))
-                    columns.append(np.where(reaches, np.append(word[lead:], np.zeros(lead, word.dtype)), -1))
+                    reaches = reaches & np.append(goes_on[lead - 1 :], np.zeros(lead - 1, bool))[: len(word)]
+                    columns.append(np.where(reaches, np.append(word[lead:], np.zeros(lead, word.dtype))[: len(word)], -1))
                 counted = pa.table(columns, ["lang", *_WINDOW]).group_by(["lang", *_WINDOW], use_threads=False).aggregate([([], "count_all")])
                 texts_of = [names.take(pa.array(some[counted["lang"].to_numpy()]))]
                 for name in _WINDOW:

@@ -49,7 +49,8 @@ def test_matches_brute_force(spark, least, most):
 
 def test_no_text_no_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
-    assert collocations.collocations(spark.createDataFrame([(None, None)], "text string, lang string")).count() == 0
+    assert collocations.collocations(spark.createDataFrame([(None, None), ("word", "en")], "text string, lang string")).count() == 0
+    assert [row.phrase for row in collocations.collocations(spark.createDataFrame([("a b", "en")], "text string, lang string"), 1).collect()] == ["a b"]
 
 
 def test_hashes_tell_long_words_of_two_letters_apart():
