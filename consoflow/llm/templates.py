@@ -11,6 +11,7 @@ full stops or line breaks differ, which the placeholders of names depend on.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from consoflow.sources.tables import read_table
 #: Words of a window, how many of them must be plain words, and how many windows in a row make a match
 #: (thirteen words; all windows of a shorter question).
 WINDOW, LEAST_PLAIN, LEAST_WINDOWS = 8, 5, 6
+#: Questions of up to so many words are found only where they are a whole sentence or line.
+ALONE = 3
 
 UNITS = (
     "mm cm m km in ft yd mi mg g kg t lb oz ml cl l s sec min h hr hrs day days week weeks month months year years "
@@ -58,8 +61,17 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(hashes(data, first, end))
 
 
-def template_tokens(run: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Kind (0: a plain word) and value of each word that has letters or digits, and its text.
+class Tokens(NamedTuple):
+    """Kind (0: a plain word), value and text of each word, and whether a sentence or line starts with it."""
+
+    kind: np.ndarray
+    value: np.ndarray
+    text_of: np.ndarray
+    starts: np.ndarray
+
+
+def template_tokens(run: Texts) -> Tokens:
+    """The words of some texts that have letters or digits.
 
     Signs around a word and the case of A-Z don't matter for its value. A number has digits
     and no letters; a unit follows a number; a name starts with a capital,
@@ -67,8 +79,9 @@ def template_tokens(run: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     stops and line breaks thus decide which words are names.
     """
     first, end, text_of = words(run)
+    none = Tokens(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool))
     if not len(first):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), text_of
+        return none
     place = np.arange(len(run.data))
     core = _in_words(run.data)
     begin = np.minimum.reduceat(np.where(core, place, len(place)), first)
@@ -78,9 +91,10 @@ def template_tokens(run: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     line = np.cumsum(run.data == 10)[first]
     opens = np.ones(len(first), bool)
     opens[1:] = ends_sentence[:-1] | (np.diff(line) > 0) | (np.diff(text_of) > 0)
+    starts = np.diff(np.cumsum(opens)[real], prepend=0) > 0  # signs before the first word don't matter
     begin, stop, opens, text_of = begin[real], stop[real], opens[real], text_of[real]
     if not len(begin):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), text_of
+        return none
     value = hashes(LOWER[run.data], begin, stop)
     digits, letters = (np.append(0, np.cumsum(some)) for some in (_DIGIT[run.data], core & ~_DIGIT[run.data]))
     number = (digits[stop] > digits[begin]) & (letters[stop] == letters[begin])
@@ -90,28 +104,44 @@ def template_tokens(run: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     capitals = np.append(0, np.cumsum(_UPPER[run.data]))
     name = _UPPER[run.data[begin]] & (capitals[stop] - capitals[begin] == 1) & (stop - begin > 1) & ~opens
     kind = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], np.uint64(0))
-    return kind, value, text_of
+    return Tokens(kind, value, text_of, starts)
+
+
+def _joined_names(tokens: Tokens) -> Tokens:
+    """The tokens with neighbouring names as one, so that a name may have any number of words."""
+    again = np.zeros(len(tokens.kind), bool)
+    again[1:] = (tokens.kind[1:] == _NAME) & (tokens.kind[:-1] == _NAME) & (np.diff(tokens.text_of) == 0)
+    first, place = np.flatnonzero(~again), np.arange(len(again))
+    if len(first) == len(again):
+        return tokens
+    nth = (place - np.maximum.accumulate(np.where(again, 0, place))).astype(np.uint64)
+    value = np.add.reduceat(np.where(nth > 0, mix(tokens.value + nth), tokens.value), first)
+    return Tokens(tokens.kind[first], value, tokens.text_of[first], tokens.starts[first])
 
 
-def _windows(kind: np.ndarray, value: np.ndarray, text_of: np.ndarray, short: Iterable[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _windows(words: Tokens, joined: Tokens, short: Iterable[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first word and form of each window.
 
-    Form 0 has placeholders and enough plain words. Any other form is the
-    number of words, all as they are: ``WINDOW`` or one of ``short``.
+    Form 0 has placeholders and enough plain words, out of ``joined``. Any other
+    form is the number of ``words``, all as they are: ``WINDOW`` or one of
+    ``short``. Up to ``ALONE`` words are a window only as a whole sentence or line.
     """
-    token, plain = np.where(kind == 0, value, mix(kind)), np.append(0, np.cumsum(kind == 0))
+    plain = np.append(0, np.cumsum(joined.kind == 0))
     found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32))]
     for form in (0, WINDOW, *short):
-        length = form or WINDOW
-        size = len(kind) - length + 1
+        length, tokens = form or WINDOW, words if form else joined
+        size, text_of = len(tokens.kind) - length + 1, tokens.text_of
         if size < 1:
             continue
-        window, each = np.full(size, form, np.uint64), value if form else token
+        each = tokens.value if form else np.where(tokens.kind == 0, tokens.value, mix(tokens.kind))
+        window = np.full(size, form, np.uint64)
         for i in range(length):
             window = window * np.uint64(0x9E3779B97F4A7C15) + each[i : i + size]
         inside = text_of[:size] == text_of[length - 1 :]
         if not form:
             inside &= plain[length:] - plain[:size] >= LEAST_PLAIN
+        elif form <= ALONE:
+            inside &= tokens.starts[:size] & np.append(tokens.starts, True)[length:]
         at = np.flatnonzero(inside)
         found.append((mix(window[at]), at, np.full(len(at), form, np.int32)))
     window, at, form = map(np.concatenate, zip(*found, strict=True))
@@ -136,19 +166,26 @@ def _window_rows(rows: DataFrame, only: np.ndarray | None = None, short: Iterabl
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in texts(batch["text"]):
-                kind, value, text_of = template_tokens(run)
-                window, at, form = _windows(kind, value, text_of, short)
+                tokens = template_tokens(run)
+                joined = _joined_names(tokens)
+                window, at, form = _windows(tokens, joined, short)
                 if shared is None:
-                    some = (form == 0) | (form == WINDOW) | (per_text(run, text_of)[text_of[at]] == form)
+                    whole = per_text(run, tokens.text_of)
+                    some = (form == 0) | (form == WINDOW)
+                    some[~some] = whole[tokens.text_of[at[~some]]] == form[~some]
                 else:
                     bit = _bit(window)
                     some = (shared.value[bit >> 3] >> (bit & 7) & 1).astype(bool)
                 window, at, form = window[some], at[some], form[some]
-                filled = np.where(kind == 0, np.uint64(0), value)[at[form == 0][:, None] + np.arange(WINDOW)]
+                text, place = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+                for some, own in ((form == 0, joined), (form > 0, tokens)):
+                    text[some] = own.text_of[at[some]]
+                    place[some] = at[some] - np.searchsorted(own.text_of, text[some])
+                filled = np.where(joined.kind == 0, np.uint64(0), joined.value)[at[form == 0][:, None] + np.arange(WINDOW)]
                 ends = np.append(0, np.cumsum(np.where(form == 0, WINDOW, 0)))
                 values = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), as_long(filled.ravel()))
-                place, text = at - np.searchsorted(text_of, text_of[at]), batch["id"].take(pa.array(text_of[at] + run.first, pa.int64()))
-                yield pa.record_batch([text, pa.array(place, pa.int32()), as_long(window), pa.array(form, pa.int32()), values], ["id", "at", "window", "form", "slots"])
+                ids = batch["id"].take(pa.array(text + run.first))
+                yield pa.record_batch([ids, pa.array(place.astype(np.int32)), as_long(window), pa.array(form, pa.int32()), values], ["id", "at", "window", "form", "slots"])
 
     return rows.mapInArrow(find, _ROWS)
 
@@ -167,7 +204,8 @@ def find_questions(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     A row per document, question and place: ``doc_id``, ``item_id``, ``words``
     (words in matching windows), and ``changed`` (numbers, names and units that
     differ from the question's). Questions of fewer than eight words, or with
-    too few plain words, are found where all their words stand in a row. Null
+    too few plain words, are found where all their words stand in a row; those of
+    up to three words only as a sentence or line of their own. Null
     text counts as empty; rows with a null id can't be named and are left out.
     Repeated documents give one row.
     """

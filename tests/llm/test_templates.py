@@ -52,3 +52,15 @@ def test_copies_with_other_case_and_punctuation(spark):
     bare = asked.replace(".", "").replace(",", "")
     documents = [(1, asked.lower(), "x"), (2, asked.upper(), "x"), (3, bare, "x"), (4, asked.replace(" ", "\n"), "x"), (5, bare[:40], "x")]
     assert found(spark, documents, [(1, asked)]) == [(i, 1, 0) for i in (1, 2, 3, 4)]
+
+
+def test_questions_of_one_word_stand_alone(spark):
+    documents = [(1, "I said yes to that.", "x"), (2, "Yes", "x"), (3, "He asked.\n - Yes!\nThen he left.", "x"), (4, "Is it so? Yes. Good.", "x"), (5, "yes and no", "x")]
+    assert found(spark, documents, [(1, "Yes")]) == [(2, 1, 0), (3, 1, 0), (4, 1, 0)]
+
+
+def test_names_of_several_words(spark):
+    # A made-up question of 17 words, with a name that becomes two or three words.
+    asked = "On the first day of the fair Sara sold half of her boxes and then two more boxes"
+    documents = [(1, asked.replace("Sara", "Mary Ann"), "x"), (2, asked.replace("Sara", "Mary Ann Lee"), "x"), (3, asked.replace("fair Sara", "fair she"), "x")]
+    assert found(spark, documents, [(1, asked)])[:2] == [(1, 1, 1), (2, 1, 1)]
