@@ -3,13 +3,14 @@
 Every word of a text starts one window of the longest phrase length, filled with
 null where its piece of the text ends. Only these windows are counted. ROLLUP over
 their columns sums them into the counts of all shorter phrases, of single words
-and of all words. Before that, windows are cut where a word, or two neighbours
-together, are too rare to be part of any phrase wanted.
+and of all words. Before that, windows are cut where a word, or two or three words
+in a row, are too rare to be part of any phrase wanted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,10 @@ LONGEST, LEAST_COUNT, MOST_PHRASES = 4, 30, 2000
 #: Share of a phrase's occurrences (in percent) inside one longer phrase from which it is dropped.
 COVERED = 80
 
-#: Bits of the filter of frequent words and pairs: 16 MB for any corpus; beyond it, more windows are counted than need be.
+#: Bits of the filter of frequent words, pairs and triples: 16 MB for any corpus; beyond it, more windows are counted than need be.
 _FILTER_BITS = 1 << 27
+#: Bits of a hash that are counted, and the most words in a row that are hashed.
+_HASH_BITS, _HASHED = 40, 3
 #: Parts into which the phrases of a language are dealt before the best are chosen.
 _DEALT = 64
 
@@ -51,14 +54,24 @@ def _words(run: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray,
     return data, first, end, text_of, follows
 
 
-def _hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray, lang: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word in its language, and of the word with the next one."""
-    word = mix(hashes(data, first, end) + lang)
-    return word, mix(word * np.uint64(0x9E3779B97F4A7C15) + np.append(word[1:], np.uint64(0))[: len(word)])
+def _shifted(values: np.ndarray, by: int) -> np.ndarray:
+    """The value that stands ``by`` places later, or zero."""
+    return np.append(values[by:], np.zeros(min(by, len(values)), values.dtype))
+
+
+def _in_a_row(data: np.ndarray, first: np.ndarray, end: np.ndarray, lang: np.ndarray, follows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one, two and three words from each word on: their hash in their language, and whether one piece holds them."""
+    word = hashed = mix(hashes(data, first, end) + lang)
+    whole = np.ones(len(word), bool)
+    for more in range(_HASHED):
+        if more:
+            hashed = mix(hashed * np.uint64(0x9E3779B97F4A7C15) + _shifted(word, more))
+            whole = whole & _shifted(follows, more - 1)
+        yield hashed >> np.uint64(64 - _HASH_BITS), whole
 
 
 def _is_set(bits: np.ndarray, hashed: np.ndarray) -> np.ndarray:
-    slot = (hashed >> np.uint64(64 - _FILTER_BITS.bit_length() + 1)).astype(np.int64)
+    slot = (hashed >> np.uint64(_HASH_BITS - _FILTER_BITS.bit_length() + 1)).astype(np.int64)
     return (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
 
@@ -69,28 +82,28 @@ def _languages(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return hashes(run.data, run.offsets[:-1], run.offsets[1:]), names
 
 
-def _frequent(documents: DataFrame, least: int, words: np.ndarray | None = None) -> np.ndarray:
-    """A bit for the hash of each word that stands ``least`` times in a language, or, given those, of each pair of neighbours.
+def _frequent(documents: DataFrame, least: int, size: int, shorter: np.ndarray) -> np.ndarray:
+    """A bit for the hash of each ``size`` words in a row found ``least`` times in a language, given the filter of ``shorter`` ones.
 
     Equal hashes only set more bits, so nothing frequent is missed.
     """
-    shared = None if words is None else documents.sparkSession.sparkContext.broadcast(words)
+    shared = documents.sparkSession.sparkContext.broadcast(shorter)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lang, _ = _languages(batch["lang"])
             for run in texts(batch["text"]):
                 data, first, end, text_of, follows = _words(run)
-                hashed, pairs = _hashes(data, first, end, lang[run.first + text_of])
-                if shared is not None:
-                    known = _is_set(shared.value, hashed)
-                    follows[:-1] &= known[:-1] & known[1:]
-                    hashed = pairs[follows]
-                found, times = np.unique(hashed, return_counts=True)
+                rows = list(islice(_in_a_row(data, first, end, lang[run.first + text_of], follows), size))
+                hashed, whole = rows[-1]
+                if size > 1:
+                    known = _is_set(shared.value, rows[-2][0])
+                    whole = whole & known & _shifted(known, 1)
+                found, times = np.unique(hashed[whole], return_counts=True)
                 yield pa.record_batch([as_long(found), pa.array(times)], ["hashed", "n"])
 
     often = documents.mapInArrow(count, "hashed long, n long").groupBy("hashed").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    slot = F.shiftrightunsigned("hashed", 64 - _FILTER_BITS.bit_length() + 1)
+    slot = F.shiftrightunsigned("hashed", _HASH_BITS - _FILTER_BITS.bit_length() + 1)
     bits = often.select((F.bitmap_bucket_number(slot + 1) - 1).alias("bucket"), F.bitmap_bit_position(slot + 1).alias("bit"))
     parts = bits.groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
     filled = np.zeros(_FILTER_BITS // 8, np.uint8).reshape(-1, 4096)
@@ -104,8 +117,10 @@ def _windows(documents: DataFrame, least: int) -> DataFrame:
 
     Words that are too rare by themselves start windows of nulls.
     """
-    words = _frequent(documents, least)
-    shared = documents.sparkSession.sparkContext.broadcast(words | _frequent(documents, least, words))
+    frequent = np.zeros(_FILTER_BITS // 8, np.uint8)
+    for size in range(1, _HASHED + 1):
+        frequent = frequent | _frequent(documents, least, size, frequent)
+    shared = documents.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,13 +132,13 @@ def _windows(documents: DataFrame, least: int) -> DataFrame:
                 data, first, end, text_of, follows = _words(run)
                 if not len(first):
                     continue
-                hashed, pairs = _hashes(data, first, end, lang[run.first + text_of])
-                goes_on, reaches = follows & _is_set(shared.value, pairs), _is_set(shared.value, hashed)
+                known_rows = [whole & _is_set(shared.value, hashed) for hashed, whole in _in_a_row(data, first, end, lang[run.first + text_of], follows)]
                 word, values = distinct(data, first, end)
-                columns = [which[run.first + text_of].astype(np.int32), np.where(reaches, word, -1)]
-                for lead in range(1, LONGEST):
-                    reaches = reaches & np.append(goes_on[lead - 1 :], np.zeros(lead - 1, bool))[: len(word)]
-                    columns.append(np.where(reaches, np.append(word[lead:], np.zeros(lead, word.dtype))[: len(word)], -1))
+                columns, reaches = [which[run.first + text_of].astype(np.int32)], np.ones(len(word), bool)
+                for lead in range(LONGEST):
+                    # Beyond the hashed length, the last words that have a hash decide.
+                    reaches = reaches & _shifted(known_rows[min(lead, _HASHED - 1)], max(0, lead - _HASHED + 1))
+                    columns.append(np.where(reaches, _shifted(word, lead), -1))
                 counted = pa.table(columns, ["lang", *_WINDOW]).group_by(["lang", *_WINDOW], use_threads=False).aggregate([([], "count_all")])
                 texts_of = [names.take(pa.array(some[counted["lang"].to_numpy()]))]
                 for name in _WINDOW:
