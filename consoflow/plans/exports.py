@@ -18,6 +18,7 @@ from consoflow.sources.export_csv import (
     write_ingest,
 )
 from consoflow.sources.export_files import read_export_files
+from consoflow.sources.export_records import read_export_records
 from consoflow.sources.tables import new_run_dir, read_table
 
 
@@ -86,3 +87,15 @@ def scan_export_files(
     """
     lines = read_export_files(spark, path, f"{staging}/lines", file_col=file_col, broadcast_limit=config.broadcast_row_limit)
     return ingest_exports(spark, lines, f"{staging}/ingest", config)
+
+
+def scan_export_records(
+    spark: SparkSession, path: str, staging: str, config: ConsolidationConfig = DEFAULT_CONFIG, file_col: str = "_file_path"
+) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`scan_export_files`, for exports whose quoted fields hold line breaks.
+
+    ``record_no`` takes the place of ``line_no``: the header is record 0.
+    """
+    records = read_export_records(spark, path, f"{staging}/lines", file_col=file_col, broadcast_limit=config.broadcast_row_limit)
+    accepted, rejected = ingest_exports(spark, records, f"{staging}/ingest", config)
+    return accepted.withColumnRenamed("line_no", "record_no"), rejected.withColumnRenamed("line_no", "record_no")

@@ -65,3 +65,35 @@ def translated_trial_balance(spark: SparkSession, tables_dir: str, config: Conso
     cons = Consolidation.build(ConsolidationInputs.from_tables(spark, tables_dir), config, keep=("Currency",))
     keys = ["dataPeriod", "LevelName", "AccountCode", "Partner"]
     return translated_totals(cons.consolidated_rows(weighted=True), keys, read_table(spark, tables_dir, "fx_rates"), config)
+
+
+def opening_translation_difference(
+    spark: SparkSession, tables_dir: str, config: ConsolidationConfig = DEFAULT_CONFIG, group_currency: str = GROUP_CURRENCY
+) -> DataFrame:
+    """What exchange rates have changed in the opening balances since the year-end close, for each month of the new year.
+
+    ``opening`` values the December balances at December's closing rates, ``current``
+    at those of the month. Rows without one of the two rates are only counted, as
+    ``untranslated``.
+    """
+    cons = Consolidation.build(ConsolidationInputs.from_tables(spark, tables_dir), config, keep=("Currency",))
+    december = cons.consolidated_rows(carry_only=True, weighted=True).where(F.month("dataPeriod") == 12)
+    keys, closed = ["LevelName", "codeAcc"], F.trunc("dataPeriod", "month")
+    amount = (F.col("LC_Amount") * F.col(COPIES)).cast(TOTAL_TYPE)
+    sums = december.groupBy(*keys, "Currency", closed.alias("closed")).agg(F.sum(COPIES).alias("n"), F.sum(amount).cast(_EXACT_AMOUNT).alias("amount"))
+
+    rates = month_rates(read_table(spark, tables_dir, "fx_rates")).select("Currency", "rate_month", "closing_rate")
+    months = sums.select("*", F.explode(F.sequence(F.add_months("closed", 1), F.add_months("closed", 12), F.expr("interval 1 month"))).alias("month"))
+    for day, name in (("closed", "then"), ("month", "now")):
+        known = bounded_broadcast(rates.select("Currency", F.col("rate_month").alias(day), F.col("closing_rate").alias(name)), config.broadcast_row_limit)
+        own = F.when(F.col("Currency") == group_currency, F.lit(1).cast(_RATE)).otherwise(F.col(name))
+        months = months.join(known, ["Currency", day], "left").withColumn(name, own)
+    rated = F.col("then").isNotNull() & F.col("now").isNotNull()
+    value = lambda rate: F.round(F.coalesce(F.sum(F.when(rated, F.col("amount") * F.col(rate))), F.lit(0).cast("decimal(38,12)")), 4).cast(TOTAL_TYPE)
+    valued = months.groupBy("month", *keys).agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(~rated, F.col("n"))), F.lit(0)).cast("bigint").alias("untranslated"),
+        value("then").alias("opening"),
+        value("now").alias("current"),
+    )
+    return valued.withColumn("difference", (F.col("current") - F.col("opening")).cast(TOTAL_TYPE))

@@ -41,3 +41,21 @@ WHERE D_AU NOT IN ('2ELI10', '1IFRS002')
    OR EXISTS (SELECT 1 FROM codes WHERE codes.head = members.head AND codes.Code = posting_partner)
 GROUP BY dataPeriod, head, codeAcc
 """
+
+OPENING_TRANSLATION_DIFFERENCE_SQL = f"""
+WITH {_RATED}, december AS (
+  SELECT *, CAST(date_trunc('month', dataPeriod) AS DATE) AS closed FROM rated
+  WHERE FlowAccount IS NOT NULL AND month(dataPeriod) = 12 AND year(dataPeriod) <> 2025
+), valued AS (
+  SELECT CAST(closed + to_months(m) AS DATE) AS month, LevelName, codeAcc, LC_Amount, CAST(d.rate AS DECIMAL(14,8)) AS first,
+         CAST(CASE WHEN d.Currency = 'EUR' THEN 1 ELSE r.closing_rate END AS DECIMAL(14,8)) AS now
+  FROM december d CROSS JOIN (SELECT CAST(unnest(range(1, 13)) AS INTEGER) AS m)
+  LEFT JOIN rates r ON r.currency = d.Currency AND r.month = closed + to_months(m)
+), sums AS (
+  SELECT month, LevelName, codeAcc, count(*) AS rows, count(*) FILTER (first IS NULL OR now IS NULL) AS untranslated,
+         CAST(round(coalesce(sum(LC_Amount * first) FILTER (now IS NOT NULL), 0), 4) AS DECIMAL(38,4)) AS opening,
+         CAST(round(coalesce(sum(LC_Amount * now) FILTER (first IS NOT NULL), 0), 4) AS DECIMAL(38,4)) AS current
+  FROM valued GROUP BY month, LevelName, codeAcc
+)
+SELECT *, CAST(current - opening AS DECIMAL(38,4)) AS difference FROM sums
+"""

@@ -21,6 +21,25 @@ from pyspark.sql import functions as F
 from consoflow.operators.lookups import bounded_broadcast
 
 
+def stage_lines(spark: SparkSession, path: str, staging: str, file_col: str, line_sep: str | None = None) -> DataFrame:
+    """The lines under ``path`` as stored in ``staging``: file_name, _file_path, _block, _id and raw.
+
+    ``_id`` is consecutive within each file block.
+    """
+    reader = spark.read if line_sep is None else spark.read.option("lineSep", line_sep)
+    lines = reader.text(path).select(
+        "*",
+        F.col("_metadata.file_path").alias("_file_path"),
+        F.col("_metadata.file_name").alias("_file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+    )
+    lines.select(
+        F.col(file_col).alias("file_name"), "_file_path", "_block", "_id", F.col("value").cast("binary").alias("raw")
+    ).write.mode("overwrite").parquet(staging)
+    return spark.read.parquet(staging)
+
+
 def read_export_files(
     spark: SparkSession,
     path: str,
@@ -34,17 +53,7 @@ def read_export_files(
     path (default), ``_file_name`` for the bare name, or a partition column
     of the folder layout. Lines are staged as Parquet under ``staging``.
     """
-    lines = spark.read.text(path).select(
-        "*",
-        F.col("_metadata.file_path").alias("_file_path"),
-        F.col("_metadata.file_name").alias("_file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_id"),
-    )
-    lines.select(
-        F.col(file_col).alias("file_name"), "_file_path", "_block", "_id", F.col("value").cast("binary").alias("raw")
-    ).write.mode("overwrite").parquet(staging)
-    stored = spark.read.parquet(staging)
+    stored = stage_lines(spark, path, staging, file_col)
     earlier = Window.partitionBy("_file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
         stored.groupBy("_file_path", "_block")
