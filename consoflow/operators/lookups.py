@@ -7,18 +7,26 @@ the join), each sheet is first reduced to one row per key holding the number
 of rows flagged 0 and 1. The join is then many-to-one, and the layers
 replicate a posting as many times as the count says. Flags that are neither
 exactly 0 nor 1 never act, so they are dropped before counting.
+
+A lookup too large to broadcast is joined in parts: each key is held once per
+part, and the postings of a key are dealt over its parts. The null key, which
+any number of postings may share, has the most parts.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from consoflow.config import DEFAULT_CONFIG, ConsolidationConfig
 
 
+#: Parts over which the postings of one key are dealt in a shuffled join, and those of the null key.
+_PARTS, _NULL_PARTS = 16, 1024
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only when it provably has at most ``max_rows`` rows.
 
@@ -40,9 +48,20 @@ def flag_counts(flags: DataFrame, key: str, flag: str, out_key: str = "flag_key"
     )
 
 
+def _parts(key) -> Column:
+    return F.when(key.isNull(), F.lit(_NULL_PARTS)).otherwise(F.lit(_PARTS))
+
+
+def sized_lookup(counts: DataFrame, max_rows: int) -> DataFrame:
+    """``counts`` to broadcast if they have at most ``max_rows`` rows, else once per ``part`` of each key."""
+    if counts.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(counts)
+    return counts.select("*", F.explode(F.sequence(F.lit(0), _parts(F.col("flag_key")) - 1)).alias("part"))
+
+
 @dataclass(frozen=True)
 class FlagLookups:
-    """Prepared entity and partner lookups, each broadcast when small enough."""
+    """Prepared entity and partner lookups, each broadcast when small enough and in parts otherwise."""
 
     entity: DataFrame  # flag_key, n_zero, n_one  (entity-month scope flags)
     partner: DataFrame  # flag_key, n_zero, n_one  (partner-month elimination flags)
@@ -60,8 +79,8 @@ class FlagLookups:
     ) -> "FlagLookups":
         limit = config.broadcast_row_limit
         return cls(
-            entity=bounded_broadcast(flag_counts(entity_flags, entity_key, entity_flag), limit),
-            partner=bounded_broadcast(flag_counts(partner_flags, partner_key, partner_flag), limit),
+            entity=sized_lookup(flag_counts(entity_flags, entity_key, entity_flag), limit),
+            partner=sized_lookup(flag_counts(partner_flags, partner_key, partner_flag), limit),
         )
 
 
@@ -70,7 +89,10 @@ def attach_counts(df: DataFrame, lookup: DataFrame, key: str, zero_as: str, one_
 
     Postings without a usable flag get counts of 0.
     """
-    joined = df.join(lookup, df[key].eqNullSafe(lookup["flag_key"]), "left")
+    match = df[key].eqNullSafe(lookup["flag_key"])
+    if "part" in lookup.columns:
+        match = match & (F.pmod(F.xxhash64(*[df[c] for c in df.columns]), _parts(df[key])) == lookup["part"])
+    joined = df.join(lookup, match, "left")
     return joined.select(
         *[df[c] for c in df.columns],
         F.coalesce(lookup["n_zero"], F.lit(0)).alias(zero_as),

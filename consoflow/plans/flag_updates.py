@@ -52,10 +52,18 @@ def changed_months(before: DataFrame, after: DataFrame, key: str, flag: str) ->
 
 
 def _in_months(postings: DataFrame, months: set[str]) -> DataFrame:
-    """Postings of some months; the range around them reaches the scan."""
-    first, last = (F.to_date(F.lit(month), "yyyy_MM") for month in (min(months), max(months)))
-    day = F.col("dataPeriod")
-    return postings.where((day >= first) & (day < F.add_months(last, 1)) & F.date_format(day, "yyyy_MM").isin(sorted(months)))
+    """Postings of some months (``none``: without a date); the range around them reaches the scan."""
+    day, dated = F.col("dataPeriod"), sorted(months - {_NO_MONTH})
+    found = day.isNull() if _NO_MONTH in months else F.lit(False)
+    if dated:
+        first, last = (F.to_date(F.lit(month), "yyyy_MM") for month in (dated[0], dated[-1]))
+        found = found | (day >= first) & (day < F.add_months(last, 1)) & F.date_format(day, "yyyy_MM").isin(dated)
+    return postings.where(found)
+
+
+def month_split(day: str | Column) -> Column:
+    """The split of the stored outputs that a posting's date belongs to."""
+    return F.coalesce(F.date_format(day, "yyyy_MM"), F.lit(_NO_MONTH))
 
 
 class StoredOutputs:
@@ -84,6 +92,11 @@ class StoredOutputs:
         self._write_flags(merged)
         return months
 
+    def replace_months(self, inputs: ConsolidationInputs, months: set[str]) -> None:
+        """Recompute the rows of some months (see :func:`month_split`) after their postings changed; the stored flags stay."""
+        if months:
+            self._write(replace(inputs, **self.flags()), months)
+
     def flags(self) -> dict[str, DataFrame]:
         """The flag tables as last stored."""
         return {name: self.spark.read.parquet(f"{self.folder}/flags/{self._versions()[-1]}/{name}") for name in _FLAGS}
@@ -114,7 +127,7 @@ class StoredOutputs:
             day = F.date_sub(F.try_to_date("dataPeriod", "yyyy-MM-dd"), self.config.carry_forward_days)
         else:
             day = F.col("dataPeriod")
-        return F.coalesce(F.date_format(day, "yyyy_MM"), F.lit(_NO_MONTH))
+        return month_split(day)
 
     def _write(self, inputs: ConsolidationInputs, months: set[str] | None) -> None:
         if months is not None:
@@ -134,6 +147,13 @@ class StoredOutputs:
                 rows.limit(0).write.mode("overwrite").parquet(f"{path}/month={month}")
 
 
+def before_and_after(spark: SparkSession, before: dict[str, tuple], after: dict[str, tuple]) -> DataFrame:
+    """Size and total of each output before and after a change."""
+    total = TOTAL_TYPE.simpleString()
+    schema = f"output string, rows_before bigint, total_before {total}, rows bigint, total {total}"
+    return spark.createDataFrame([(name, *before[name], *after[name]) for name in before], schema)
+
+
 def consolidation_flag_update(spark, tables_dir, config: ConsolidationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Store the consolidation with the flag sheets, then apply the flag workbook: size and total of each output before and after."""
     inputs = ConsolidationInputs.from_tables(spark, tables_dir)
@@ -142,6 +162,4 @@ def consolidation_flag_update(spark, tables_dir, config: ConsolidationConfig = D
     before = outputs.totals()
     files = workbook_files(spark, tables_dir)
     outputs.update(replace(inputs, entity_flags=entity_flag_sheet(files), partner_flags=partner_flag_sheet(files)))
-    after = outputs.totals()
-    schema = f"output string, rows_before bigint, total_before {TOTAL_TYPE.simpleString()}, rows bigint, total {TOTAL_TYPE.simpleString()}"
-    return spark.createDataFrame([(name, *before[name], *after[name]) for name in before], schema)
+    return before_and_after(spark, before, outputs.totals())
