@@ -4,7 +4,9 @@ Spark's CSV writer trims values and escapes quotes with a backslash by
 default; layers are written with white space kept and quotes doubled, and
 read back by header name, so that commas, quotes, surrounding spaces,
 non-ASCII text and line breaks survive. A null is written as an empty field
-and empty text as ``""``, so the two stay distinct.
+and empty text as ``""``, so the two stay distinct. The files are compressed
+with gzip: a layer repeats its texts so often that plain files are many times
+larger.
 """
 
 from __future__ import annotations
@@ -15,10 +17,10 @@ from pyspark.sql import types as T
 
 from consoflow.sources.files import is_complete_output
 
-# Layers are read back with multiLine, where one part file is one read task;
-# capping the rows of a part file keeps a skewed write task from producing a
-# file too large for a single task to read.
-MAX_ROWS_PER_FILE = 5_000_000
+# Layers are read back with multiLine, where one part file is one read task.
+# A write task can hold many million rows, as Parquet input is far smaller than
+# text; capping the rows of a part file keeps each read task small.
+MAX_ROWS_PER_FILE = 500_000
 
 _WRITE_OPTIONS = {
     "header": "true",
@@ -31,6 +33,7 @@ _WRITE_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
+    "compression": "gzip",
 }
 
 # When reading, Spark turns an unquoted empty field into the reader's
@@ -59,7 +62,7 @@ _READ_OPTIONS = {
 def write_layer_csv(
     df: DataFrame, path: str, mode: str = "overwrite", partition_by=(), max_rows_per_file: int = MAX_ROWS_PER_FILE
 ) -> str:
-    """Write ``df`` as CSV files under ``path``; ``overwrite`` replaces an earlier output.
+    """Write ``df`` as gzip-compressed CSV files under ``path``; ``overwrite`` replaces an earlier output.
 
     No part file holds more than ``max_rows_per_file`` rows.
     """

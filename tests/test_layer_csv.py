@@ -38,3 +38,10 @@ def test_round_trip_is_exact_and_part_files_are_capped(spark, tmp_path):
     assert back.schema == SCHEMA
     key = lambda r: tuple((v is None, str(v)) for v in r)
     assert sorted(map(tuple, back.collect()), key=key) == sorted(ROWS, key=key)
+
+
+def test_files_are_compressed_and_small_enough_for_one_task_each(spark, tmp_path):
+    path = write_layer_csv(spark.range(1_100_000).coalesce(1), str(tmp_path / "long"))
+    parts = glob.glob(os.path.join(path, "part-*"))
+    assert len(parts) == 3 and all(part.endswith(".csv.gz") for part in parts)
+    assert read_layer_csv(spark, path, T.StructType([T.StructField("id", T.LongType())])).distinct().count() == 1_100_000
