@@ -19,6 +19,9 @@ from consoflow.functions import (
 )
 from consoflow.schemas import LAYER_COLUMNS, OPENING_DIMENSIONS
 
+#: Partitions over which the opening balances of one month are dealt when they are summed by month.
+_MONTH_PARTS = 8
+
 
 def union_layers(*layers: DataFrame) -> DataFrame:
     """Append layers by column name, keeping repeats."""
@@ -47,6 +50,8 @@ def opening_balances(
     shift: str = "days",
     as_text_dimensions: bool = True,
     weight: str | None = None,
+    earlier: DataFrame | None = None,
+    by_month: bool = False,
 ) -> DataFrame:
     """Roll the carry-forward base one year forward as opening flow F00.
 
@@ -57,7 +62,10 @@ def opening_balances(
     their own; otherwise the columns keep their types and nulls.
 
     With ``weight``, each base row stands for that many identical rows (see
-    ``weighted`` layers), and its amount counts that many times.
+    ``weighted`` layers), and its amount counts that many times. ``earlier``
+    opening balances, made with the same settings, are added in the same sum.
+    With ``by_month`` the sums of a month come out in few partitions, so that a
+    table split by month is written without another shuffle.
     """
     if shift == "days":
         moved = shift_days("dataPeriod", config.carry_forward_days)
@@ -74,13 +82,21 @@ def opening_balances(
     else:
         dims = {c: F.col(c) for c in OPENING_DIMENSIONS}
         dims["dataPeriod"] = moved
-    account = opening_account(dims["codeAcc"], config.opening_account_suffix)
-    dims.update(
-        FlowAccount=F.lit(config.opening_flow),
-        intercoAccount=F.lit(config.opening_interco),
-        AccountCode=account,
-        AccountName=account,
-    )
+    # These follow from the other dimensions, so they are added to the sums and not shuffled with the rows.
+    account = opening_account(F.col("codeAcc"), config.opening_account_suffix)
+    labels = {
+        "FlowAccount": F.lit(config.opening_flow),
+        "intercoAccount": F.lit(config.opening_interco),
+        "AccountCode": account,
+        "AccountName": account,
+    }
+    keys = [c for c in OPENING_DIMENSIONS if c not in labels]
     amount = F.col("LC_Amount") if weight is None else F.col("LC_Amount") * F.col(weight)
-    relabelled = base.select(*[dims[c].alias(c) for c in OPENING_DIMENSIONS], amount.alias("LC_Amount"))
-    return sum_by_dimensions(relabelled, OPENING_DIMENSIONS)
+    rows = base.select(*[dims[c].alias(c) for c in keys], amount.alias("LC_Amount"))
+    if earlier is not None:
+        rows = rows.unionByName(earlier.select(*keys, "LC_Amount"))
+    if by_month:
+        # Both follow from the dimensions: grouping by them as well needs no second shuffle and gives the same sums.
+        deal = {"_month": F.substring(F.col("dataPeriod").cast("string"), 1, 7), "_part": F.pmod(F.xxhash64(*keys), F.lit(_MONTH_PARTS))}
+        rows, keys = rows.withColumns(deal).repartition(*deal), [*deal, *keys]
+    return sum_by_dimensions(rows, keys).select(*[labels.get(c, F.col(c)).alias(c) for c in OPENING_DIMENSIONS], "LC_Amount")

@@ -85,6 +85,16 @@ class ConsolidationInputs:
             partner_flags=read_table(spark, tables_dir, "partner_flag_sheet"),
         )
 
+    def by_month(self) -> "ConsolidationInputs":
+        """The same inputs with the postings of each month together.
+
+        Staged in this order, every posting layer split by month is written
+        without a shuffle of its rows.
+        """
+        month = F.trunc("dataPeriod", "month")
+        together = lambda postings: postings.withColumn("_month", month).hint("rebalance", "_month").drop("_month")
+        return replace(self, ledger=together(self.ledger), journal=together(self.journal))
+
 
 @dataclass(frozen=True)
 class Consolidation:
@@ -118,7 +128,7 @@ class Consolidation:
         for name, df in (("ledger", self.ledger), ("journal", self.journal)):
             path = f"{stage_dir}/{name}"
             if not (reuse and is_complete_output(spark, path)):
-                df.write.mode("overwrite").parquet(path)
+                df.write.mode("overwrite").parquet(path, compression="zstd")
             frames[name] = spark.read.parquet(path)
         return replace(self, ledger=frames["ledger"], journal=frames["journal"])
 
@@ -202,12 +212,15 @@ class Consolidation:
         """Opening balances, summed from the weighted carry-forward base."""
         return opening_balances(self.weighted_carry_forward_base(), self.config, weight=COPIES, **kwargs)
 
-    def outputs(self) -> dict[str, DataFrame]:
-        """All nine outputs keyed by output name (``BP2025_<layer>``)."""
+    def outputs(self, by_month: bool = False) -> dict[str, DataFrame]:
+        """All nine outputs keyed by output name (``BP2025_<layer>``).
+
+        ``by_month`` sums the opening balances for a table split by month.
+        """
         c = self.config
         named = {c.output_name(k): v for k, v in self.posting_layers().items()}
         named[c.output_name(c.layers.carry_forward_base)] = self.carry_forward_base()
-        named[c.output_name(c.layers.opening_balances)] = self.opening_balances()
+        named[c.output_name(c.layers.opening_balances)] = self.opening_balances(by_month=by_month)
         return named
 
 

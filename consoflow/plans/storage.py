@@ -40,10 +40,10 @@ def month_of(output_df: DataFrame) -> F.Column:
 def write_month_table(df: DataFrame, path: str) -> DataFrame:
     """Overwrite the table at ``path`` with ``df`` split by month; returns the stored table.
 
-    Rows are dealt by month first; adaptive execution splits large months and
-    merges small ones, so files follow the data's size and not the task count.
+    Every task writes a file for each of its months, so the rows of a month
+    should come in few tasks (see ``ConsolidationInputs.by_month``).
     """
-    df.withColumn("month", month_of(df)).hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path)
+    df.withColumn("month", month_of(df)).write.mode("overwrite").partitionBy("month").parquet(path, compression="zstd")
     return df.sparkSession.read.parquet(path)
 
 
@@ -57,7 +57,7 @@ def month_totals(stored: DataFrame, output: str) -> DataFrame:
 def store_layer_tables(cons: Consolidation, folder: str) -> DataFrame:
     """Write the nine outputs of ``cons`` as month-split tables under ``folder``; month totals of each."""
     parts = []
-    for name, df in cons.outputs().items():
+    for name, df in cons.outputs(by_month=True).items():
         stored = write_month_table(df, f"{folder}/{name}")
         parts.append(month_totals(stored, name))
     out = parts[0]
@@ -71,10 +71,11 @@ def consolidation_layer_tables(spark, tables_dir, config: ConsolidationConfig =
 
     The tables live in a fixed folder under the work root, so each run
     replaces the previous run's tables. Both annotated bases are staged
-    once, so the ledger is read and joined once for all nine tables.
+    once, ordered by month, so the ledger is read, dealt by month and joined
+    once for all nine tables.
     """
     folder = f"{work_root(spark)}/consolidation_layer_tables"
-    cons = Consolidation.build(ConsolidationInputs.from_tables(spark, tables_dir), config)
+    cons = Consolidation.build(ConsolidationInputs.from_tables(spark, tables_dir).by_month(), config)
     cons = cons.staged(spark, f"{new_run_dir(spark, 'consolidation_layer_tables')}/_staging")
     return store_layer_tables(cons, folder)
 
