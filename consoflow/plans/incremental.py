@@ -30,7 +30,6 @@ from pyspark.sql import types as T
 
 from consoflow.config import DEFAULT_CONFIG, ConsolidationConfig
 from consoflow.functions import exact_total
-from consoflow.operators.rollforward import sum_by_dimensions
 from consoflow.plans.consolidation import (
     SUMMARY_SCHEMA,
     Consolidation,
@@ -40,9 +39,9 @@ from consoflow.plans.consolidation import (
 )
 from consoflow.plans.reports import LAYER_QUERY_NAMES
 from consoflow.plans.storage import write_month_table
-from consoflow.schemas import LAYER_COLUMNS, OPENING_DIMENSIONS
+from consoflow.schemas import LAYER_COLUMNS
 from consoflow.sources.files import file_states, is_complete_output, path_exists
-from consoflow.sources.tables import table_path, work_root
+from consoflow.sources.tables import new_run_dir, table_path, work_root
 
 
 def fingerprint(*parts) -> str:
@@ -87,6 +86,8 @@ def _posting_layers(cons: Consolidation) -> dict[str, DataFrame]:
 
 def store_posting_layers(cons: Consolidation, folder: str) -> None:
     """Write the seven posting layers as month-split tables (``month=`` folders) under ``folder``."""
+    spark = cons.ledger.sparkSession
+    cons = cons.staged(spark, new_run_dir(spark, "posting_layers"))
     for label, df in _posting_layers(cons).items():
         write_month_table(df, f"{folder}/{label}")
 
@@ -132,7 +133,7 @@ def monthly_layer_refresh(
     folder = f"{work_root(spark)}/posting_layers-{fingerprint(tables_dir, config)}"
     inputs = ConsolidationInputs.from_tables(spark, tables_dir)
     if not all(is_complete_output(spark, f"{folder}/{label}") for label, _ in LAYER_QUERY_NAMES):
-        store_posting_layers(Consolidation.build(inputs, config), folder)
+        store_posting_layers(Consolidation.build(inputs.by_month(), config), folder)
     refresh_month(spark, inputs, folder, month, config)
     return stored_month(spark, folder, month)
 
@@ -201,13 +202,11 @@ class IncrementalConsolidation:
         records = []
         for name in self.names[:-1]:
             path = f"{self.folder}/layers/{name}/batch={batch_id}"
-            outputs[name].write.mode("overwrite").parquet(path)
+            outputs[name].write.mode("overwrite").parquet(path, compression="zstd")
             records.append(self._record(self.spark.read.parquet(path), seq, batch_id, name))
-        delta = outputs[self.opening_name]
-        previous = self.opening()
-        merged = delta if previous is None else sum_by_dimensions(previous.unionByName(delta), OPENING_DIMENSIONS)
+        merged = cons.opening_balances(earlier=self.opening())
         opening_path = f"{self.folder}/opening/after={batch_id}"
-        merged.write.mode("overwrite").parquet(opening_path)
+        merged.write.mode("overwrite").parquet(opening_path, compression="zstd")
         records.append(self._record(self.spark.read.parquet(opening_path), seq, batch_id, self.opening_name))
         log = records[0]
         for r in records[1:]:
