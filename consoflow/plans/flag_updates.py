@@ -132,16 +132,18 @@ class StoredOutputs:
     def _write(self, inputs: ConsolidationInputs, months: set[str] | None) -> None:
         if months is not None:
             inputs = replace(inputs, ledger=_in_months(inputs.ledger, months), journal=_in_months(inputs.journal, months))
-        cons = Consolidation.build(inputs, self.config).staged(self.spark, new_run_dir(self.spark, "flag-update"))
-        for name, rows in cons.outputs().items():
+        cons = Consolidation.build(inputs.by_month(), self.config).staged(self.spark, new_run_dir(self.spark, "flag-update"))
+        opening = self.config.output_name(self.config.layers.opening_balances)
+        for name, rows in cons.outputs(by_month=True).items():
             path = f"{self.folder}/outputs/{name}"
             split = rows.withColumn("month", self._source_month(name))
-            writer = split.hint("rebalance", "month").write.mode("overwrite").partitionBy("month")
-            writer.option("partitionOverwriteMode", "static" if months is None else "dynamic").parquet(path)
+            writer = split.write.mode("overwrite").partitionBy("month")
+            writer.option("partitionOverwriteMode", "static" if months is None else "dynamic").parquet(path, compression="zstd")
             if months is None:
                 continue
             # A month without rows any more is not part of what was written.
-            left = {row["month"] for row in split.select("month").distinct().collect()}
+            sources = cons.weighted_carry_forward_base().select(month_split("dataPeriod").alias("month")) if name == opening else split
+            left = {row["month"] for row in sources.select("month").distinct().collect()}
             stored = {entry.removeprefix("month=") for entry in list_names(self.spark, path)}
             for month in sorted((months & stored) - left):
                 rows.limit(0).write.mode("overwrite").parquet(f"{path}/month={month}")
