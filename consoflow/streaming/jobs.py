@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from consoflow.config import DEFAULT_CONFIG, ConsolidationConfig
 from consoflow.operators.layers import annotated_base
 from consoflow.operators.lookups import FlagLookups
-from consoflow.operators.rollforward import sum_by_dimensions
 from consoflow.plans.consolidation import Consolidation
 from consoflow.plans.reports import LAYER_QUERY_NAMES
 from consoflow.schemas import (
@@ -24,9 +23,9 @@ from consoflow.schemas import (
     EXPORT_COLUMNS,
     LAYER_COLUMNS,
     LAYER_SCHEMA,
-    OPENING_DIMENSIONS,
     OPENING_SCHEMA,
     USED_COLUMNS,
+    require_columns,
 )
 from consoflow.sources.export_csv import decoded_lines, export_headers, parse_export_lines, write_ingest
 from consoflow.sources.workbooks import data_report_files, scope_report_rows, sheet_rows, unreadable_files
@@ -51,7 +50,9 @@ HEADER_SCHEMA = T.StructType(
 
 def _tagged_postings(ledger: DataFrame, journal: DataFrame) -> DataFrame:
     """Both posting streams as one stream, each row tagged with its source."""
-    cols = list(EXPORT_COLUMNS)
+    for postings in (ledger, journal):
+        require_columns(postings, EXPORT_COLUMNS, "posting export")
+    cols = list(USED_COLUMNS)
     return ledger.select(F.lit("ledger").alias(_SOURCE), *cols).unionByName(
         journal.select(F.lit("journal").alias(_SOURCE), *cols)
     )
@@ -62,8 +63,8 @@ def _batch_consolidation(batch: DataFrame, lookups: FlagLookups, config: Consoli
     ledger = batch.where(F.col(_SOURCE) == "ledger").drop(_SOURCE)
     journal = batch.where(F.col(_SOURCE) == "journal").drop(_SOURCE)
     return Consolidation(
-        ledger=annotated_base(ledger, codes.ledger_base, lookups, config),
-        journal=annotated_base(journal, codes.journal_base, lookups, config),
+        ledger=annotated_base(ledger, codes.ledger_base, lookups, config, required=USED_COLUMNS),
+        journal=annotated_base(journal, codes.journal_base, lookups, config, required=USED_COLUMNS),
         config=config,
     )
 
@@ -128,12 +129,9 @@ def opening_balances_stream(
     spark = ledger.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        delta = _batch_consolidation(batch, lookups, config).opening_balances()
         previous = latest_version(spark, output_dir, before=batch_id)
-        if previous is not None:
-            stored = spark.read.schema(OPENING_SCHEMA).parquet(batch_path(output_dir, previous))
-            delta = sum_by_dimensions(stored.unionByName(delta), OPENING_DIMENSIONS)
-        write_batch(delta, output_dir, batch_id)
+        stored = None if previous is None else spark.read.schema(OPENING_SCHEMA).parquet(batch_path(output_dir, previous))
+        write_batch(_batch_consolidation(batch, lookups, config).opening_balances(earlier=stored), output_dir, batch_id)
 
     return run_batches(_tagged_postings(ledger, journal), process, checkpoint, available_now, "opening_balances")
 

@@ -11,13 +11,16 @@ from pyspark.sql import types as T
 from consoflow.sources.files import list_names, path_exists
 
 
-def arrivals(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files landing in ``folder`` as a stream, ``files_per_batch`` new files per micro-batch.
+def arrivals(spark: SparkSession, folder: str, schema: T.StructType, bytes_per_batch: int = 1 << 30) -> DataFrame:
+    """Parquet files landing in ``folder`` as a stream, about ``bytes_per_batch`` of new files per micro-batch.
+
+    A micro-batch has a fixed cost, so their number follows the size of what
+    arrived and not the number of files.
 
     The file source remembers every file it has taken by path in its
     checkpoint, so a file is taken once whatever its modification time.
     """
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
 
 
 def run_batches(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from consoflow.plans.consolidation import Consolidation, ConsolidationInputs
 from consoflow.plans.reports import labelled_layers
 from consoflow.streaming import jobs
-from consoflow.streaming.runner import arrivals
+from consoflow.streaming.runner import arrivals, committed_batches
 from tests.oracle import normalized
 from tests.tables import EXPORT_SCHEMA, write_tables
 
@@ -31,3 +31,12 @@ def test_layers_and_opening_balances_after_restart(spark, scratch):
     assert normalized(map(tuple, streamed.collect())) == normalized(map(tuple, labelled_layers(batch).collect()))
     opening = jobs.current_opening_balances(spark, f"{scratch}/opening")
     assert normalized(map(tuple, opening.collect())) == normalized(map(tuple, batch.opening_balances().collect()))
+
+
+def test_small_files_share_a_batch(spark, scratch):
+    inputs = ConsolidationInputs.from_tables(spark, write_tables(spark, f"{scratch}/tables"))
+    for name in ("ledger", "journal"):
+        getattr(inputs, name).repartition(4).write.parquet(f"{scratch}/{name}")
+    streams = [arrivals(spark, f"{scratch}/{name}", EXPORT_SCHEMA) for name in ("ledger", "journal")]
+    jobs.opening_balances_stream(*streams, inputs.entity_flags, inputs.partner_flags, f"{scratch}/opening", f"{scratch}/checkpoint")
+    assert committed_batches(spark, f"{scratch}/opening") == [0]
