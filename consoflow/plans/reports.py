@@ -224,8 +224,12 @@ def unknown_ledger_entities(spark, tables_dir, config: ConsolidationConfig = DEF
 
 def repeated_postings(spark, tables_dir) -> DataFrame:
     """Exact repeated export rows per source and entity: groups, extra rows and amount."""
-    rows = _all_postings(spark, tables_dir, list(EXPORT_COLUMNS))
-    groups = rows.groupBy("source", *EXPORT_COLUMNS).agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= 2)
+    # Whole rows are known by the digest of their columns, each preceded by its length (null: -1).
+    marked = [F.concat_ws(":", F.coalesce(F.length(text), F.lit(-1)), text) for text in (F.col(c).cast("string") for c in EXPORT_COLUMNS)]
+    rows = _all_postings(spark, tables_dir, list(EXPORT_COLUMNS)).select(
+        "source", "LevelName", "Amount", F.unhex(F.sha2(F.concat(*marked), 256)).alias("row")
+    )
+    groups = rows.groupBy("source", "LevelName", "Amount", "row").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= 2)
     return groups.groupBy("source", "LevelName").agg(
         F.count(F.lit(1)).alias("groups"),
         F.sum(F.col("k") - 1).cast("bigint").alias("extra_rows"),
