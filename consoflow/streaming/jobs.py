@@ -9,6 +9,8 @@ every micro-batch.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,16 +84,21 @@ def posting_layers_stream(
     """Keep the seven posting layers as appended tables ``output_dir/<layer>`` while postings arrive.
 
     Every layer row depends only on its source row and the fixed flags, so
-    each micro-batch's layers are final when written.
+    each micro-batch's layers are final when written. A layer reads the few
+    columns it needs of its own export, which costs less than keeping the
+    whole batch; a few layers are written at once.
     """
     lookups = FlagLookups.from_sheets(entity_flags, partner_flags, config)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         cons = _batch_consolidation(batch, lookups, config)
-        for label, method in LAYER_QUERY_NAMES:
+
+        def store(layer: tuple[str, str]) -> None:
+            label, method = layer
             write_batch(getattr(cons, method)(), f"{output_dir}/{label}", batch_id)
-        batch.unpersist()
+
+        with ThreadPoolExecutor(max_workers=max(1, config.concurrent_outputs)) as pool:
+            list(pool.map(store, LAYER_QUERY_NAMES))
 
     return run_batches(_tagged_postings(ledger, journal), process, checkpoint, available_now, "posting_layers")
 
