@@ -184,13 +184,13 @@ class LayerRow:
     """A row that a posting adds to a layer: how often, and what changes in it."""
 
     times: Column
-    layer: str | None = None  # audit layer; None keeps the posting's own
+    layer: str | Column | None = None  # audit layer; None keeps the posting's own
     negated: bool = False
     offset: bool = False  # on the offset account, with the offset partner
     label: str | None = None
 
 
-def elimination_rows(layer: str, times: Column, label: str | None = None) -> list[LayerRow]:
+def elimination_rows(layer: str | Column, times: Column, label: str | None = None) -> list[LayerRow]:
     """Both legs of an intercompany elimination (see :func:`elimination_legs`)."""
     return [LayerRow(times, layer, negated=True, label=label), LayerRow(times, layer, offset=True, label=label)]
 

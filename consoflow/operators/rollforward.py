@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,9 @@ from consoflow.schemas import LAYER_COLUMNS, OPENING_DIMENSIONS
 #: Partitions over which the opening balances of one month are dealt when they are summed by month.
 _MONTH_PARTS = 8
 
+#: Dimensions that every row made from a posting shares with it.
+_SHARED = ("dataPeriod", "LevelName", "CostCentre")
+
 
 def union_layers(*layers: DataFrame) -> DataFrame:
     """Append layers by column name, keeping repeats."""
@@ -52,6 +56,7 @@ def opening_balances(
     weight: str | None = None,
     earlier: DataFrame | None = None,
     by_month: bool = False,
+    expand: Callable[[DataFrame, tuple[str, ...]], DataFrame] | None = None,
 ) -> DataFrame:
     """Roll the carry-forward base one year forward as opening flow F00.
 
@@ -66,6 +71,12 @@ def opening_balances(
     opening balances, made with the same settings, are added in the same sum.
     With ``by_month`` the sums of a month come out in few partitions, so that a
     table split by month is written without another shuffle.
+
+    With ``expand``, ``base`` holds postings. They are shuffled as they are, and
+    ``expand`` makes the rows to sum afterwards, out of the postings and the names
+    of further columns to keep. These rows have the date, entity and cost centre of
+    their posting. ``earlier`` balances pass it too, with nulls in all columns
+    that they lack.
     """
     if shift == "days":
         moved = shift_days("dataPeriod", config.carry_forward_days)
@@ -91,12 +102,17 @@ def opening_balances(
         "AccountName": account,
     }
     keys = [c for c in OPENING_DIMENSIONS if c not in labels]
-    amount = F.col("LC_Amount") if weight is None else F.col("LC_Amount") * F.col(weight)
-    rows = base.select(*[dims[c].alias(c) for c in keys], amount.alias("LC_Amount"))
+    rows, deal = base.withColumns({c: dims[c] for c in _SHARED}), {}
     if earlier is not None:
-        rows = rows.unionByName(earlier.select(*keys, "LC_Amount"))
+        rows = rows.unionByName(earlier.select(*keys, "LC_Amount"), allowMissingColumns=True)
     if by_month:
         # Both follow from the dimensions: grouping by them as well needs no second shuffle and gives the same sums.
-        deal = {"_month": F.substring(F.col("dataPeriod").cast("string"), 1, 7), "_part": F.pmod(F.xxhash64(*keys), F.lit(_MONTH_PARTS))}
-        rows, keys = rows.withColumns(deal).repartition(*deal), [*deal, *keys]
-    return sum_by_dimensions(rows, keys).select(*[labels.get(c, F.col(c)).alias(c) for c in OPENING_DIMENSIONS], "LC_Amount")
+        deal = {"_month": F.substring(F.col("dataPeriod").cast("string"), 1, 7), "_part": F.pmod(F.xxhash64(*_SHARED), F.lit(_MONTH_PARTS))}
+        rows = rows.withColumns(deal).repartition(*deal)
+    elif expand is not None:
+        rows = rows.repartition(*_SHARED)
+    if expand is not None:
+        rows = expand(rows, tuple(deal))
+    amount = F.col("LC_Amount") if weight is None else F.col("LC_Amount") * F.coalesce(F.col(weight), F.lit(1))
+    rows = rows.select(*deal, *[c if c in _SHARED else dims[c].alias(c) for c in keys], amount.alias("LC_Amount"))
+    return sum_by_dimensions(rows, [*deal, *keys]).select(*[labels.get(c, F.col(c)).alias(c) for c in OPENING_DIMENSIONS], "LC_Amount")

@@ -185,17 +185,32 @@ class Consolidation:
         forward before the layers are generated: every generated row keeps
         its source's flow and date, so this equals filtering afterwards.
         """
+        return self._rows_of(self._consolidated_postings(carry_only), self.keep, weighted)
+
+    def _consolidated_postings(self, carry_only: bool) -> DataFrame:
+        """The postings behind the consolidated layers, with how often each is kept, reversed and eliminated, and in which layer."""
         ledger, journal = self._sources(carry_only)
         c = self.config.layers
         out, kept, eliminate = F.col("scope_out"), F.col("scope_in"), F.col("eliminate")
-        from_ledger = [LayerRow(kept), *elimination_rows(c.ledger_elimination, kept * eliminate)]
-        from_journal = [
-            LayerRow(F.lit(1)), LayerRow(out, c.journal_reversal, negated=True), *elimination_rows(c.journal_elimination, eliminate)
-        ]
-        return layer_rows(ledger, from_ledger, self.config, self.keep, weighted).unionByName(
-            layer_rows(journal, from_journal, self.config, self.keep, weighted)
+
+        def counted(postings, kept, reversed_, eliminated, elimination):
+            counts = {"_kept": kept, "_reversed": reversed_, "_eliminated": eliminated}
+            counts = [times.cast("bigint").alias(name) for name, times in counts.items()]
+            return postings.select(*self.keep, *LAYER_COLUMNS, *counts, F.lit(elimination).alias("_elimination"))
+
+        return counted(ledger.where(kept > 0), kept, F.lit(0), kept * eliminate, c.ledger_elimination).unionByName(
+            counted(journal, F.lit(1), out, eliminate, c.journal_elimination)
         )
 
+    def _rows_of(self, postings: DataFrame, keep: tuple[str, ...], weighted: bool) -> DataFrame:
+        """The consolidated rows that counted postings make; a row without counts stands for itself."""
+        rows = [
+            LayerRow(F.coalesce("_kept", F.lit(1))),
+            LayerRow(F.col("_reversed"), self.config.layers.journal_reversal, negated=True),
+            *elimination_rows(F.col("_elimination"), F.col("_eliminated")),
+        ]
+        return layer_rows(postings, rows, self.config, keep, weighted)
+
     def _sources(self, carry_only: bool) -> tuple[DataFrame, DataFrame]:
         if not carry_only:
             return self.ledger, self.journal
@@ -209,8 +224,12 @@ class Consolidation:
         return self.consolidated_rows(carry_only=True, weighted=True).select(COPIES, *LAYER_COLUMNS)
 
     def opening_balances(self, **kwargs) -> DataFrame:
-        """Opening balances, summed from the weighted carry-forward base."""
-        return opening_balances(self.weighted_carry_forward_base(), self.config, weight=COPIES, **kwargs)
+        """Opening balances: the sums of the carry-forward base.
+
+        Postings are shuffled, not the several rows that each adds to the base.
+        """
+        rows_of = lambda postings, keep: self._rows_of(postings, keep, weighted=True)
+        return opening_balances(self._consolidated_postings(carry_only=True), self.config, weight=COPIES, expand=rows_of, **kwargs)
 
     def outputs(self, by_month: bool = False) -> dict[str, DataFrame]:
         """All nine outputs keyed by output name (``BP2025_<layer>``).

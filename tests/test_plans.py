@@ -32,6 +32,15 @@ def test_opening_balances_plan(spark, sf_dir):
     assert "IsNotNull(FlowAccount)" in plan
 
 
+@pytest.mark.parametrize("by_month", [False, True])
+def test_opening_balances_shuffle_postings_before_they_multiply(spark, sf_dir, by_month):
+    cons = Consolidation.build(ConsolidationInputs.from_tables(spark, sf_dir))
+    for earlier in (None, cons.opening_balances()):
+        plan = _plan(cons.opening_balances(by_month=by_month, earlier=earlier))
+        dealt = plan.index(f"Exchange hashpartitioning({'_month' if by_month else 'dataPeriod'}")
+        assert "Exchange" not in plan[:dealt] and "Generate inline" in plan[:dealt]
+
+
 def test_layer_plan_has_no_shuffle_of_postings(spark, sf_dir):
     cons = Consolidation.build(ConsolidationInputs.from_tables(spark, sf_dir))
     plan = _plan(cons.ledger_elimination())
