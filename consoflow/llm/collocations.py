@@ -3,14 +3,14 @@
 Every word of a text starts one window of the longest phrase length, filled with
 null where its piece of the text ends. Only these windows are counted. ROLLUP over
 their columns sums them into the counts of all shorter phrases, of single words
-and of all words. Before that, windows are cut where a word, or two or three words
-in a row, are too rare to be part of any phrase wanted.
+and of all words. Before that, windows are cut where a word, or two to four words in
+a row, are too rare to be part of any phrase wanted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +18,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from consoflow.llm.components import checkpointed
-from consoflow.llm.text import LOWER, Texts, as_long, distinct, hashes, mix, starts_of, texts
+from consoflow.llm.text import LOWER, Texts, distinct, hashes, mix, starts_of, texts
 from consoflow.sources.tables import read_table
 
 LONGEST, LEAST_COUNT, MOST_PHRASES = 4, 30, 2000
 #: Share of a phrase's occurrences (in percent) inside one longer phrase from which it is dropped.
 COVERED = 80
 
-#: Bits of the filter of frequent words, pairs and triples: 16 MB for any corpus; beyond it, more windows are counted than need be.
+#: Bits of the filter of frequent words and phrases: 16 MB for any corpus; beyond it, more windows are counted than need be.
 _FILTER_BITS = 1 << 27
-#: Bits of a hash that are counted, and the most words in a row that are hashed.
-_HASH_BITS, _HASHED = 40, 3
+#: Bits of a hash that are counted.
+_HASH_BITS = 40
+#: Parts in which the filter is made, the bits of a hash within a part, and the most hashes that a task holds before it counts them.
+_PARTS, _REST_BITS, _HELD = 1 << 12, _HASH_BITS - 12, 1 << 21
 #: Parts into which the phrases of a language are dealt before the best are chosen.
 _DEALT = 64
 
@@ -60,10 +62,10 @@ def _shifted(values: np.ndarray, by: int) -> np.ndarray:
 
 
 def _in_a_row(data: np.ndarray, first: np.ndarray, end: np.ndarray, lang: np.ndarray, follows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For one, two and three words from each word on: their hash in their language, and whether one piece holds them."""
+    """For one to four words from each word on: their hash in their language, and whether one piece holds them."""
     word = hashed = mix(hashes(data, first, end) + lang)
     whole = np.ones(len(word), bool)
-    for more in range(_HASHED):
+    for more in range(LONGEST):
         if more:
             hashed = mix(hashed * np.uint64(0x9E3779B97F4A7C15) + _shifted(word, more))
             whole = whole & _shifted(follows, more - 1)
@@ -82,6 +84,29 @@ def _languages(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return hashes(run.data, run.offsets[:-1], run.offsets[1:]), names
 
 
+def _packed(hashed: np.ndarray, least: int) -> pa.RecordBatch:
+    """Different hashes and how often each was found (up to ``least``), in one row for each part of the filter.
+
+    A row has the lowest bytes of all hashes first, then the next, and so on. It takes a third of the room of rows for each hash.
+    """
+    found, times = np.unique(hashed, return_counts=True)
+    part = (found >> np.uint64(_REST_BITS)).astype(np.int32)
+    numbers = np.stack([found & np.uint64((1 << _REST_BITS) - 1), np.minimum(times, least).astype(np.uint64)]).astype("<u4")
+    by_byte, first = numbers.view(np.uint8).reshape(2, -1, 4).transpose(0, 2, 1), np.flatnonzero(np.diff(part, prepend=-1))
+    rows = [by_byte[..., low:high].tobytes() for low, high in pairwise([*first, len(part)])]
+    return pa.record_batch([pa.array(part[first]), pa.array(rows, pa.binary())], ["part", "found"])
+
+
+def _part_of_filter(rows: pa.Table, least: int) -> pa.Table:
+    """The bits of one part of the filter, out of its packed rows."""
+    by_byte = np.concatenate([np.frombuffer(row, np.uint8).reshape(2, 4, -1) for row in rows["found"].to_pylist()], axis=2)
+    hashed, times = np.ascontiguousarray(by_byte.transpose(0, 2, 1)).view("<u4")[..., 0]
+    known, which = np.unique(hashed, return_inverse=True)
+    bits = np.zeros(_FILTER_BITS // _PARTS, bool)
+    bits[known[np.bincount(which, times) >= least] >> (_HASH_BITS - _FILTER_BITS.bit_length() + 1)] = True
+    return pa.table([rows["part"][:1], pa.array([np.packbits(bits, bitorder="little").tobytes()])], ["part", "bits"])
+
+
 def _frequent(documents: DataFrame, least: int, size: int, shorter: np.ndarray) -> np.ndarray:
     """A bit for the hash of each ``size`` words in a row found ``least`` times in a language, given the filter of ``shorter`` ones.
 
@@ -90,6 +115,7 @@ def _frequent(documents: DataFrame, least: int, size: int, shorter: np.ndarray)
     shared = documents.sparkSession.sparkContext.broadcast(shorter)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
             lang, _ = _languages(batch["lang"])
             for run in texts(batch["text"]):
@@ -99,16 +125,18 @@ def _frequent(documents: DataFrame, least: int, size: int, shorter: np.ndarray)
                 if size > 1:
                     known = _is_set(shared.value, rows[-2][0])
                     whole = whole & known & _shifted(known, 1)
-                found, times = np.unique(hashed[whole], return_counts=True)
-                yield pa.record_batch([as_long(found), pa.array(times)], ["hashed", "n"])
-
-    often = documents.mapInArrow(count, "hashed long, n long").groupBy("hashed").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    slot = F.shiftrightunsigned("hashed", _HASH_BITS - _FILTER_BITS.bit_length() + 1)
-    bits = often.select((F.bitmap_bucket_number(slot + 1) - 1).alias("bucket"), F.bitmap_bit_position(slot + 1).alias("bit"))
-    parts = bits.groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
-    filled = np.zeros(_FILTER_BITS // 8, np.uint8).reshape(-1, 4096)
+                held.append(hashed[whole])
+                if sum(map(len, held)) >= _HELD:
+                    yield _packed(np.concatenate(held), least)
+                    held = []
+        if any(map(len, held)):
+            yield _packed(np.concatenate(held), least)
+
+    packed = documents.mapInArrow(count, "part int, found binary")
+    parts = packed.groupBy("part").applyInArrow(lambda rows: _part_of_filter(rows, least), "part int, bits binary")
+    filled = np.zeros((_PARTS, _FILTER_BITS // _PARTS // 8), np.uint8)
     for part in parts.collect():  # as many as the filter has parts at most
-        filled[part["bucket"]] = np.frombuffer(part["bits"], np.uint8)
+        filled[part["part"]] = np.frombuffer(part["bits"], np.uint8)
     return filled.ravel()
 
 
@@ -118,7 +146,7 @@ def _windows(documents: DataFrame, least: int) -> DataFrame:
     Words that are too rare by themselves start windows of nulls.
     """
     frequent = np.zeros(_FILTER_BITS // 8, np.uint8)
-    for size in range(1, _HASHED + 1):
+    for size in range(1, LONGEST + 1):
         frequent = frequent | _frequent(documents, least, size, frequent)
     shared = documents.sparkSession.sparkContext.broadcast(frequent)
 
@@ -136,8 +164,7 @@ def _windows(documents: DataFrame, least: int) -> DataFrame:
                 word, values = distinct(data, first, end)
                 columns, reaches = [which[run.first + text_of].astype(np.int32)], np.ones(len(word), bool)
                 for lead in range(LONGEST):
-                    # Beyond the hashed length, the last words that have a hash decide.
-                    reaches = reaches & _shifted(known_rows[min(lead, _HASHED - 1)], max(0, lead - _HASHED + 1))
+                    reaches = reaches & known_rows[lead]
                     columns.append(np.where(reaches, _shifted(word, lead), -1))
                 counted = pa.table(columns, ["lang", *_WINDOW]).group_by(["lang", *_WINDOW], use_threads=False).aggregate([([], "count_all")])
                 texts_of = [names.take(pa.array(some[counted["lang"].to_numpy()]))]

@@ -2,6 +2,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from consoflow.llm import collocations, text
@@ -59,9 +62,21 @@ def test_hashes_tell_long_words_of_two_letters_apart():
     while len(word) < 4096:
         word += word.translate({97: 98, 98: 97})
     other = word.translate({97: 98, 98: 97})
-    import pyarrow as pa
-
     (run,) = text.texts(pa.array([word, other, word]))
     first, end, _ = text.words(run)
     one, two, three = text.hashes(run.data, first, end).tolist()
     assert one == three != two
+
+
+def test_hashes_are_packed_and_add_up():
+    draw = np.random.default_rng(5)
+    hashed = draw.integers(0, 1 << 40, 200_000, np.uint64)
+    often = hashed[:1000]
+    packed = [collocations._packed(part, 3) for part in (np.concatenate([hashed, often]), often)]
+    assert sum(batch.nbytes for batch in packed) < 9 * len(hashed)
+    rows, bits = pa.Table.from_batches(packed), np.zeros((4096, 4096), np.uint8)
+    for part in set(rows["part"].to_pylist()):
+        found = collocations._part_of_filter(rows.filter(pc.equal(rows["part"], part)), 3)
+        bits[found["part"][0].as_py()] = np.frombuffer(found["bits"][0].as_py(), np.uint8)
+    assert collocations._is_set(bits.ravel(), often).all()
+    assert np.unpackbits(bits).sum() == len(np.unique(often >> np.uint64(13)))
