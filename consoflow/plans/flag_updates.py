@@ -22,7 +22,7 @@ from consoflow.operators.lookups import flag_counts
 from consoflow.plans.consolidation import Consolidation, ConsolidationInputs, output_names, output_schema
 from consoflow.plans.workbooks import workbook_files
 from consoflow.schemas import TOTAL_TYPE
-from consoflow.sources.files import is_complete_output, list_names
+from consoflow.sources.files import is_complete_output, list_names, unsorted_splits
 from consoflow.sources.tables import new_run_dir
 from consoflow.sources.workbooks import entity_flag_sheet, partner_flag_sheet
 
@@ -138,7 +138,8 @@ class StoredOutputs:
             path = f"{self.folder}/outputs/{name}"
             split = rows.withColumn("month", self._source_month(name))
             writer = split.write.mode("overwrite").partitionBy("month")
-            writer.option("partitionOverwriteMode", "static" if months is None else "dynamic").parquet(path, compression="zstd")
+            with unsorted_splits(self.spark):
+                writer.option("partitionOverwriteMode", "static" if months is None else "dynamic").parquet(path, compression="zstd")
             if months is None:
                 continue
             # A month without rows any more is not part of what was written.

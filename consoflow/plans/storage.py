@@ -18,6 +18,7 @@ from consoflow.config import DEFAULT_CONFIG, ConsolidationConfig
 from consoflow.functions import exact_total
 from consoflow.plans.consolidation import Consolidation, ConsolidationInputs, ledger_base_layer
 from consoflow.schemas import TOTAL_TYPE
+from consoflow.sources.files import unsorted_splits
 from consoflow.sources.tables import new_run_dir, work_root
 
 MONTH_TOTALS_SCHEMA = T.StructType(
@@ -43,7 +44,8 @@ def write_month_table(df: DataFrame, path: str) -> DataFrame:
     Every task writes a file for each of its months, so the rows of a month
     should come in few tasks (see ``ConsolidationInputs.by_month``).
     """
-    df.withColumn("month", month_of(df)).write.mode("overwrite").partitionBy("month").parquet(path, compression="zstd")
+    with unsorted_splits(df.sparkSession):
+        df.withColumn("month", month_of(df)).write.mode("overwrite").partitionBy("month").parquet(path, compression="zstd")
     return df.sparkSession.read.parquet(path)
 
 
